@@ -9,6 +9,7 @@ that own them.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,13 +34,30 @@ DOLLAR_COINS = ["DAI", "USDC", "USDT"]
 class Run:
     """One run of the wallet models over the raw tables under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, as_of=None, store: TableStore | None = None):
+    def __init__(self, spark: SparkSession, root: str, as_of=None, store: TableStore | None = None,
+                 materialize: bool = True):
         self.spark = spark
         self.t = WalletTables(spark, root)
         self.as_of = as_of
         self.store = store or TableStore(spark)
+        self.materialize = materialize
         self._cuts: dict = {}
 
+    def keep(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a shared intermediate once and hand out the written copy.
+
+        The label, score and audience models fan in from a dozen upstream models;
+        without a written boundary every consumer would replan (and rescan) the
+        whole tree, and a lost executor would recompute it from the raw tables.
+        """
+        if not self.materialize:
+            return df
+        return self.store.publish(f"runs/{self.run_id}/{name}", df)
+
+    @cached_property
+    def run_id(self) -> str:
+        return uuid.uuid4().hex
+
     # Parameters and lists --------------------------------------------------
     def cutoff(self, days: int | None) -> DataFrame | None:
         if days not in self._cuts:
@@ -72,7 +90,7 @@ class Run:
 
     @cached_property
     def owners(self) -> DataFrame:
-        return tk.nft_owners(self.t.token_transfers, self.registry, self.blacklist)
+        return self.keep("owners", tk.nft_owners(self.t.token_transfers, self.registry, self.blacklist))
 
     @cached_property
     def personal(self) -> DataFrame:
@@ -84,7 +102,7 @@ class Run:
 
     @cached_property
     def holdings(self) -> DataFrame:
-        return tk.all_holdings(self.owners, self.multi_nfts)
+        return self.keep("holdings", tk.all_holdings(self.owners, self.multi_nfts))
 
     @cached_property
     def payments(self) -> DataFrame:
@@ -127,7 +145,7 @@ class Run:
 
     @cached_property
     def caps(self) -> DataFrame:
-        return fl.wallet_usd_cap(self.stable_balances, self.native_wei, self.eth_price)
+        return self.keep("caps", fl.wallet_usd_cap(self.stable_balances, self.native_wei, self.eth_price))
 
     # Attributes ------------------------------------------------------------
     @cached_property
@@ -178,18 +196,18 @@ class Run:
     # Scores and labels -----------------------------------------------------
     @cached_property
     def scores(self) -> DataFrame:
-        return sc.interest_scores(
+        return self.keep("scores", sc.interest_scores(
             self.t.distinct_transfers(),
             self.t.address_list("signal"),
             self.contract_set,
             self.blacklist,
             self.t.address_list("score_blacklist").select("chain", "list_id", "address").distinct(),
             sc.bounds_frame(self.spark),
-        )
+        ))
 
     @cached_property
     def culture(self) -> DataFrame:
-        return sc.culture_score(self.scores, self.blacklist)
+        return self.keep("culture", sc.culture_score(self.scores, self.blacklist))
 
     @cached_property
     def audience_labels(self) -> DataFrame:
@@ -214,7 +232,7 @@ class Run:
 
     @cached_property
     def labels(self) -> DataFrame:
-        return lb.wallet_labels(
+        return self.keep("labels", lb.wallet_labels(
             lb.label_whale(self.caps),
             self.nonhuman,
             lb.label_voter(self.t.votes),
@@ -224,7 +242,7 @@ class Run:
             lb.label_passive(self.receivers, self.last_outgoing),
             lb.label_zombie(self.last_outgoing, self.cutoff(365)),
             self.audience_labels,
-        )
+        ))
 
     @cached_property
     def label_scores(self) -> DataFrame:
@@ -238,17 +256,18 @@ class Run:
     @cached_property
     def claimed(self) -> DataFrame:
         transfers = self.t.distinct_transfers()
-        return aud.all_claimed(
+        return self.keep("claimed", aud.all_claimed(
             aud.claimed_fungible(transfers, self.claims, self.contract_set, self.blacklist),
             aud.claimed_nft(self.owners, self.claims, self.contract_set, self.blacklist),
             aud.claimed_multi_token(self.t.distinct_multi_transfers(), self.claims, self.contract_set,
                                     self.blacklist),
-        )
+        ))
 
     @cached_property
     def audiences(self) -> DataFrame:
         all_scores = self.scores.unionByName(self.culture).unionByName(self.label_scores)
-        return aud.all_audiences(all_scores, self.claimed, self.last_events, self.t.address_list("fixed_list"))
+        return self.keep("audiences", aud.all_audiences(all_scores, self.claimed, self.last_events,
+                                                        self.t.address_list("fixed_list")))
 
     # Profiles ----------------------------------------------------------------
     @cached_property
@@ -257,10 +276,10 @@ class Run:
 
     @cached_property
     def profile(self) -> DataFrame:
-        return pf.wallet_profile(
+        return self.keep("profile", pf.wallet_profile(
             self.tracked, self.first_seen, self.caps, self.nft_counts, self.tx_count, self.recent_tx,
             self.usd_volume, self.labels, self.whitelist_activity, self.ens, self.emails, self.profiles,
-        )
+        ))
 
     @cached_property
     def ranks(self) -> DataFrame:

@@ -7,13 +7,12 @@ are returned separately as late rows, so nothing is dropped silently.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 from walletlens.functions import amounts as A
 from walletlens.functions.addresses import TRANSFER_TOPIC
+from walletlens.functions.bytecode import function_selectors
 
 TRANSFER_COLUMNS = [
     "token_address", "from_address", "to_address", "value", "transaction_hash", "log_index",
@@ -30,14 +29,14 @@ def decode_transfer_logs(logs: DataFrame) -> DataFrame:
     """ERC-20 (3 topics, amount in data) and ERC-721 (4 topics, id in topic 3) Transfer logs as transfers."""
     n = F.size("topics")
     t = F.col("topics")
-    transfer = (F.lower(F.element_at(t, 1)) == TRANSFER_TOPIC) & n.isin(3, 4)
+    transfer = (F.lower(F.try_element_at(t, F.lit(1))) == TRANSFER_TOPIC) & n.isin(3, 4)
     amount_hex = F.when(n == 3, F.substring(F.col("data"), 3, 64)).otherwise(
-        F.substring(F.element_at(t, 4), 3, 64)
+        F.substring(F.try_element_at(t, F.lit(4)), 3, 64)
     )
     return logs.where(transfer).select(
         F.col("address").alias("token_address"),
-        _topic_address(F.element_at(t, 2)).alias("from_address"),
-        _topic_address(F.element_at(t, 3)).alias("to_address"),
+        _topic_address(F.try_element_at(t, F.lit(2))).alias("from_address"),
+        _topic_address(F.try_element_at(t, F.lit(3))).alias("to_address"),
         A.hex_to_decimal_text(amount_hex).alias("value"),
         "transaction_hash",
         "log_index",
@@ -134,38 +133,6 @@ ERC20_SELECTORS = ["0x18160ddd", "0x70a08231", "0xa9059cbb", "0x23b872dd", "0x09
 ERC721_SELECTORS = ["0x70a08231", "0x6352211e", "0x42842e0e", "0xb88d4fde", "0x23b872dd", "0x095ea7b3",
                     "0xa22cb465", "0x081812fc", "0xe985e9c5"]
 
-PUSH1, PUSH4, PUSH32 = 0x60, 0x63, 0x7F
-
-
-def push4_operands(code_hex: str | None) -> list[str]:
-    """Sorted distinct PUSH4 operands of EVM bytecode, skipping the data of every PUSH."""
-    if not code_hex:
-        return []
-    h = code_hex[2:] if code_hex.startswith("0x") else code_hex
-    try:
-        code = bytes.fromhex(h if len(h) % 2 == 0 else h[:-1])
-    except ValueError:
-        return []
-    found = set()
-    i, n = 0, len(code)
-    while i < n:
-        op = code[i]
-        if PUSH1 <= op <= PUSH32:
-            width = op - PUSH1 + 1
-            if op == PUSH4 and i + 5 <= n:
-                found.add("0x" + code[i + 1:i + 5].hex())
-            i += 1 + width
-        else:
-            i += 1
-    return sorted(found)
-
-
-@pandas_udf("array<string>")
-def function_selectors(code: pd.Series) -> pd.Series:
-    """Arrow-batched bytecode scan; the per-row loop is a small helper, no library."""
-    return code.map(push4_operands)
-
-
 def _has_all(selectors: F.Column, required: list[str]) -> F.Column:
     return F.size(F.array_except(F.array(*[F.lit(s) for s in required]), selectors)) == 0
 

@@ -27,13 +27,23 @@ def _run(writer, available_now: bool = True, timeout: float | None = None):
     return q
 
 
+def landed_files(spark: SparkSession, schema, folder: str, pattern: str = "*.parquet",
+                 files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the Parquet files landing in ``folder`` whose names match ``pattern``."""
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
+
+
 def _batch_folder(base: str, batch_id: int) -> str:
     return f"{base}/batch={batch_id}"
 
 
 def stream_ingest_transfers(
     spark: SparkSession,
-    logs_path: str,
+    logs_folder: str,
+    logs_pattern: str,
     logs_schema,
     base_transfers: DataFrame,
     store: TableStore,
@@ -50,7 +60,7 @@ def stream_ingest_transfers(
     root = store.table_path(name)
     appended_root = f"{root}/appended"
     checkpoint = f"{root}/_checkpoint"
-    stream = spark.readStream.schema(logs_schema).parquet(logs_path)
+    stream = landed_files(spark, logs_schema, logs_folder, logs_pattern)
     decoded = decode_transfer_logs(stream)
     cols = list(base_transfers.columns)
 
@@ -81,7 +91,7 @@ def _publish_state(store: TableStore, name: str):
     return publish
 
 
-def stream_event_counts(spark: SparkSession, events_path: str, schema, store: TableStore, name: str,
+def stream_event_counts(spark: SparkSession, events_folder: str, events_pattern: str, schema, store: TableStore, name: str,
                         available_now: bool = True) -> tuple[DataFrame, DataFrame]:
     """Daily event counts and source counts kept current from one event stream.
 
@@ -90,7 +100,7 @@ def stream_event_counts(spark: SparkSession, events_path: str, schema, store: Ta
     whenever it lands. The aggregate state is small (tracker x type x day), so the
     complete result is published after every micro-batch.
     """
-    events = spark.readStream.schema(schema).parquet(events_path).where(
+    events = landed_files(spark, schema, events_folder, events_pattern).where(
         F.col("tracker_id").isNotNull() & (F.col("tracker_id") != "")
     )
     unique = events.dropDuplicates(["id"])
@@ -110,11 +120,11 @@ def stream_event_counts(spark: SparkSession, events_path: str, schema, store: Ta
     return store.read(f"{name}/daily"), store.read(f"{name}/sources")
 
 
-def stream_latest_prices(spark: SparkSession, ticks_path: str, schema, store: TableStore, name: str,
+def stream_latest_prices(spark: SparkSession, ticks_folder: str, ticks_pattern: str, schema, store: TableStore, name: str,
                          symbol_map: dict[str, str] | None = None, available_now: bool = True) -> DataFrame:
     """Newest price per mapped symbol as polls arrive; an older late poll never wins."""
     symbol_map = symbol_map or SYMBOL_COINS
-    ticks = spark.readStream.schema(schema).parquet(ticks_path).where(
+    ticks = landed_files(spark, schema, ticks_folder, ticks_pattern).where(
         F.col("symbol_price").isNotNull() & F.col("symbol_id").isin(list(symbol_map))
     )
     state = ticks.groupBy("symbol_id").agg(
@@ -131,14 +141,14 @@ def stream_latest_prices(spark: SparkSession, ticks_path: str, schema, store: Ta
     return store.read(name)
 
 
-def stream_votes(spark: SparkSession, votes_path: str, schema, store: TableStore, name: str,
+def stream_votes(spark: SparkSession, votes_folder: str, votes_pattern: str, schema, store: TableStore, name: str,
                  available_now: bool = True) -> DataFrame:
     """Append each vote id once, however often overlapping pages repeat it.
 
     ``dropDuplicates(["id"])`` keeps the seen ids in checkpointed state, so a copy
     arriving in any later batch, or after a restart, is not appended again.
     """
-    votes = spark.readStream.schema(schema).parquet(votes_path).dropDuplicates(["id"]).select(
+    votes = landed_files(spark, schema, votes_folder, votes_pattern).dropDuplicates(["id"]).select(
         "id", "voter", F.timestamp_seconds("created").alias("created"), "choice",
         F.col("space.id").alias("space"),
     )
