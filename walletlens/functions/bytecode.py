@@ -12,6 +12,7 @@ import sys
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, StringType
 
 PUSH1, PUSH4, PUSH32 = 0x60, 0x63, 0x7F
 
@@ -39,7 +40,7 @@ def push4_operands(code_hex: str | None) -> list[str]:
     return sorted(found)
 
 
-@pandas_udf("array<string>")
+@pandas_udf(ArrayType(StringType()))
 def function_selectors(code: pd.Series) -> pd.Series:
     """Arrow-batched bytecode scan; the per-row loop is a small helper, no library."""
     return code.map(push4_operands)

@@ -147,3 +147,31 @@ def social_profiles(meta: DataFrame, banned: DataFrame) -> DataFrame:
     ).join(handles, "twitter_username", "left_anti")
     untrusted = _pick(rest, UNTRUSTED)
     return trusted.unionByName(untrusted)
+
+
+# What the attribute queries return, stated as plain SQL over the raw tables.
+TX_COUNT_SQL = """
+SELECT chain, from_address AS address, COUNT(DISTINCT hash) AS tx_count
+FROM chain_txs
+GROUP BY chain, from_address
+"""
+
+RECEIVERS_SQL = """
+SELECT DISTINCT chain, to_address AS address
+FROM chain_txs
+WHERE to_address IS NOT NULL AND to_address <> ''
+"""
+
+FIRST_SEEN_SQL = """
+WITH first_block AS (
+  SELECT chain, from_address, MIN(block_number) AS number
+  FROM chain_txs
+  GROUP BY chain, from_address
+),
+block_times AS (
+  SELECT DISTINCT chain, number, timestamp FROM blocks
+)
+SELECT f.chain, f.from_address AS address, b.timestamp AS created_at
+FROM first_block f
+JOIN block_times b ON b.chain = f.chain AND b.number = f.number
+"""

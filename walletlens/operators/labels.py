@@ -182,3 +182,9 @@ def wallet_labels(
     return allrows.groupBy("chain", "address").agg(
         F.sort_array(F.collect_set("label")).alias("labels")
     )
+
+
+# Voters as plain SQL: every distinct lower-cased voter.
+VOTERS_SQL = """
+SELECT DISTINCT lower(voter) AS address FROM votes
+"""

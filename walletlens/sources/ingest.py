@@ -78,8 +78,9 @@ def next_block_batch(blocks: DataFrame, loaded: DataFrame, batch: int = 5000) ->
 
 def rows_for_transactions(rows: DataFrame, transactions: DataFrame) -> DataFrame:
     """Distinct rows (logs or receipts) whose (chain, transaction_hash) is a known transaction."""
-    known = transactions.select("chain", F.col("hash").alias("transaction_hash")).distinct()
-    return rows.join(known, ["chain", "transaction_hash"], "left_semi").dropDuplicates(TRANSFER_KEY)
+    known = transactions.select("chain", F.col("hash").alias("transaction_hash"))
+    kept = rows.join(known, ["chain", "transaction_hash"], "left_semi").dropDuplicates(TRANSFER_KEY)
+    return kept.select(*rows.columns)
 
 
 def split_receipts(transactions: DataFrame, after: int = -1) -> DataFrame:
@@ -197,3 +198,41 @@ def normalize_prices(payloads: DataFrame, shape: str = "list", payload_col: str
             F.col(time_col).alias("load_timest"),
         )
     raise ValueError("shape must be 'list' or 'map'")
+
+
+# The table-maintenance queries as plain SQL over the raw tables.
+RECEIPTS_SQL = """
+SELECT DISTINCT chain, hash AS transaction_hash, block_number, transaction_index,
+       receipt_gas_used AS gas_used, receipt_status AS status,
+       receipt_contract_address AS contract_address
+FROM chain_txs
+WHERE block_number > -1
+"""
+
+NARROW_TRANSACTIONS_SQL = """
+SELECT DISTINCT chain, hash, block_number, from_address, to_address, value, gas_price, receipt_gas_used
+FROM chain_txs
+"""
+
+NEXT_BLOCK_BATCH_SQL = """
+WITH landed AS (
+  SELECT chain, MIN(number) AS lo, MAX(number) AS hi FROM blocks GROUP BY chain
+),
+loaded AS (
+  SELECT chain, MAX(block_number) AS mark FROM token_transfers GROUP BY chain
+),
+ranges AS (
+  SELECT l.chain, COALESCE(d.mark + 1, l.lo) AS start_block, l.hi
+  FROM landed l LEFT JOIN loaded d ON d.chain = l.chain
+)
+SELECT chain, start_block, LEAST(hi, start_block + 5000 - 1) AS end_block
+FROM ranges
+WHERE start_block <= LEAST(hi, start_block + 5000 - 1)
+"""
+
+LOGS_OF_KNOWN_TRANSACTIONS_SQL = """
+SELECT DISTINCT l.chain, l.block_number, l.log_index, l.transaction_hash, l.transaction_index,
+       l.block_hash, l.address, l.data, l.topics
+FROM logs l
+WHERE EXISTS (SELECT 1 FROM chain_txs t WHERE t.chain = l.chain AND t.hash = l.transaction_hash)
+"""
