@@ -22,6 +22,7 @@ from walletlens.operators import prices as pr
 from walletlens.operators import profile as pf
 from walletlens.operators import reports as rp
 from walletlens.operators import scores as sc
+from walletlens.operators import similarity as sim
 from walletlens.operators import tokens as tk
 from walletlens.plans.context import Run
 from walletlens.sources.sinks import address_messages, publish_messages
@@ -416,6 +417,16 @@ def wallet_features(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return pf.wallet_features(r.profile, r.ranks)
 
 
+def similar_wallets(spark: SparkSession, root: str, k: int = 10, as_of=None) -> DataFrame:
+    """Exact k nearest wallets of every profile wallet by feature distance."""
+    return sim.nearest_wallets(wallet_features(spark, root, as_of), k=k, exact=True)
+
+
+def similar_wallets_approx(spark: SparkSession, root: str, k: int = 10, as_of=None) -> DataFrame:
+    """Approximate k nearest wallets: the first grid level with enough neighbours wins."""
+    return sim.nearest_wallets(wallet_features(spark, root, as_of), k=k, exact=False)
+
+
 # Reports -----------------------------------------------------------------------
 def cross_chain_totals(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     r = Run(spark, root, as_of)
