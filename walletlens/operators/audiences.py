@@ -125,3 +125,30 @@ def all_audiences(scores: DataFrame, claimed: DataFrame, last_events: DataFrame,
         F.lit(CROSS_CHAIN).alias("chain"), F.lower("address").alias("address"),
     )
     return aud.unionByName(cla).unionByName(ana).unionByName(fix).distinct()
+
+
+def requested_holders(transfers: DataFrame, requests: DataFrame, checked: DataFrame, contract_set: DataFrame,
+                      blacklist: DataFrame) -> DataFrame:
+    """Holders of every accepted claim request at once: ``request_id, chain, token_address, wallet``.
+
+    ``requests`` are the raw request rows (``list_id``, ``is_fungible``), ``checked``
+    the output of :func:`validate_claims`. All requests run as one job: the
+    transfers are filtered to the requested contracts by a keyed join, fungible
+    contracts keep wallets with a positive exact balance, the others keep the last
+    receiver of each token id.
+    """
+    accepted = checked.where(F.col("reject_reason").isNull()).join(
+        requests.select(F.col("list_id").alias("request_id"), "is_fungible"), "request_id"
+    ).select("request_id", "chain", F.col("address").alias("token_address"),
+             F.coalesce(F.col("is_fungible"), F.lit(False)).alias("is_fungible"))
+    wanted = accepted.select("chain", "token_address").distinct()
+    moved = transfers.join(wanted, ["chain", "token_address"], "left_semi")
+    fungible = accepted.where("is_fungible").drop("is_fungible")
+    balances = net_limbs(moved.join(fungible, ["chain", "token_address"]), ["request_id", "chain", "token_address"])
+    rich = balances.where(A.sign_of(*A.limb_cols()) > 0).select("request_id", "chain", "token_address", "wallet")
+    unique = accepted.where(~F.col("is_fungible")).drop("is_fungible")
+    owners = last_receivers(moved.join(unique.select("chain", "token_address").distinct(),
+                                       ["chain", "token_address"], "left_semi"))
+    owned = owners.join(unique, ["chain", "token_address"]).select("request_id", "chain", "token_address", "wallet")
+    holders = _exclude(rich.unionByName(owned), contract_set, blacklist)
+    return holders.select("request_id", "chain", "token_address", "wallet").distinct()

@@ -328,6 +328,38 @@ def validate_claims(spark: SparkSession, root: str) -> DataFrame:
                                r.t.address_list("claim").select("chain", "address"))
 
 
+OWN_PARTITION_ROWS = 150_000
+
+
+def on_demand_audience(spark: SparkSession, root: str, own_partition_rows: int = OWN_PARTITION_ROWS) -> DataFrame:
+    """Serve new claim requests: validate, register, build every holder list, export.
+
+    Rejections and the registered claims are published to the table store; each
+    accepted request's holder list is counted, lists above ``own_partition_rows``
+    are written to a partition of their own and the rest share one, so a serving
+    store can load or drop a large audience without touching the others.
+    """
+    r = Run(spark, root)
+    requests = r.t.address_list("claim_request")
+    checked = r.store.publish("claim_checks", validate_claims(spark, root))
+    accepted = checked.where(F.col("reject_reason").isNull()).join(
+        requests.select(F.col("list_id").alias("request_id"), "is_fungible"), "request_id"
+    )
+    prior = r.store.read("registered_claims")
+    if prior is None:
+        prior = r.t.address_list("claim").select("chain", F.lower("address").alias("address"), "is_fungible")
+    r.store.publish("registered_claims", prior.unionByName(
+        accepted.select("chain", "address", "is_fungible")).distinct())
+    holders = aud.requested_holders(r.t.distinct_transfers(), requests, checked, r.contract_set, r.blacklist)
+    holders = r.keep("on_demand_holders", holders)
+    sizes = holders.groupBy("request_id").agg(F.count("*").alias("holders"))
+    r.store.publish("on_demand_holder_counts", sizes)
+    part = F.when(F.col("holders") > own_partition_rows, F.col("request_id")).otherwise(F.lit("shared"))
+    r.store.publish("on_demand_export", holders.join(sizes, "request_id").withColumn("list_part", part)
+                    .drop("holders"), partition_by=["list_part"])
+    return holders
+
+
 def all_audiences(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return Run(spark, root, as_of).audiences
 
