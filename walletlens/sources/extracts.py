@@ -1,8 +1,10 @@
 """Readers of landed extract files: gzip CSV and gzip JSON lines, and bulk object loads.
 
-Extracts are laid out as ``<root>/<chain>/<entity>/<entity>-<start>-<end>.<ext>``.
-CSV columns bind by header name (all read as text, then cast to the declared
-type by name), so a reordered or widened header still loads correctly.
+Extracts are laid out under ``<root>/<chain>/<entity>/``, one file (or one folder
+of part files) per block range, e.g. ``<entity>-<start>-<end>.csv.gz``. Every
+``*.csv.gz`` / ``*.json.gz`` file below the entity folder is read. CSV columns
+bind by header name (all read as text, then cast to the declared type by name),
+so a reordered or widened header still loads correctly.
 """
 
 from __future__ import annotations
@@ -28,8 +30,9 @@ def read_csv_extracts(spark: SparkSession, root: str, entity: str, schema: Struc
 
     Empty strings become NULL. Array columns are written as JSON text and parsed back.
     """
-    df = spark.read.option("header", True).option("mode", "FAILFAST").csv(
-        f"{root}/{chain}/{entity}/{entity}-*.csv.gz"
+    df = (
+        spark.read.option("header", True).option("mode", "FAILFAST").option("recursiveFileLookup", True)
+        .option("pathGlobFilter", "*.csv.gz").csv(f"{root}/{chain}/{entity}")
     )
     df = df.select([F.when(F.col(f"`{c}`") == "", None).otherwise(F.col(f"`{c}`")).alias(c) for c in df.columns])
     for field in schema.fields:
@@ -47,7 +50,10 @@ def read_json_extracts(spark: SparkSession, root: str, entity: str, schema: Stru
                        day: str | None = None, chain: str = "*") -> DataFrame:
     """Gzip JSON lines of one entity (optionally one day's folder) with a declared schema."""
     folder = f"{root}/{chain}/{entity}" + (f"/{day}" if day else "")
-    return spark.read.schema(schema).option("mode", "FAILFAST").json(f"{folder}/*.json.gz")
+    return (
+        spark.read.schema(schema).option("mode", "FAILFAST").option("recursiveFileLookup", True)
+        .option("pathGlobFilter", "*.json.gz").json(folder)
+    )
 
 
 def load_objects(spark: SparkSession, prefix: str, suffix: str, fmt: str,
