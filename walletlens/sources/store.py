@@ -73,11 +73,12 @@ class TableStore:
         path = self.current_path(name)
         return self.spark.read.parquet(path) if path else None
 
-    def publish(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    def publish(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
+                options: dict | None = None) -> DataFrame:
         """Write ``df`` as a new version of ``name``, switch to it, and return it read back."""
         version = f"v-{uuid.uuid4().hex}"
         path = f"{self.table_path(name)}/{version}"
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").options(**(options or {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
