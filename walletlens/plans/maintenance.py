@@ -233,7 +233,8 @@ def write_clustered_transfers(spark: SparkSession, root: str, store: TableStore
     copies = {}
     for key in ("from_address", "to_address", "token_address"):
         copies[key] = sinks.write_clustered(rows, f"{base}/by_{key}", [key], ["chain", "block_bucket"])
-    return copies["from_address"].select(*rows.columns)
+    return copies["from_address"].withColumn("block_bucket", F.col("block_bucket").cast("bigint")).select(
+        *rows.columns)
 
 
 def address_messages(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:

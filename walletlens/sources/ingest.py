@@ -59,9 +59,10 @@ def split_by_mark(staged: DataFrame, target: DataFrame, column: str = "block_num
     """
     if key:
         staged = staged.dropDuplicates(key)
+    cols = staged.columns
     marked = staged.join(F.broadcast(high_water_marks(target, column)), "chain", "left")
     above = F.col("_mark").isNull() | (F.col(column) > F.col("_mark"))
-    return marked.where(above).drop("_mark"), marked.where(~above).drop("_mark")
+    return marked.where(above).select(*cols), marked.where(~above).select(*cols)
 
 
 def next_block_batch(blocks: DataFrame, loaded: DataFrame, batch: int = 5000) -> DataFrame:
@@ -113,12 +114,12 @@ def analytic_facts(raw: DataFrame, entity: str) -> DataFrame:
 
 def upsert(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
     """Target rows whose key is not updated, plus every update row."""
-    return target.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+    return target.join(updates.select(*keys), keys, "left_anti").select(*target.columns).unionByName(updates)
 
 
 def insert_new_keys(target: DataFrame, staged: DataFrame, keys: list[str]) -> DataFrame:
     """Staged rows whose key is absent from the target (the rows to append)."""
-    return staged.join(target.select(*keys).distinct(), keys, "left_anti")
+    return staged.join(target.select(*keys), keys, "left_anti").select(*staged.columns)
 
 
 def upsert_contracts(contracts: DataFrame) -> DataFrame:

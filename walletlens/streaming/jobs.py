@@ -70,7 +70,7 @@ def stream_ingest_transfers(
             prior = spark.read.parquet(appended_root).where(F.col("batch") != batch_id).drop("batch")
             target = target.unionByName(prior)
         new, _late = split_by_mark(batch.select(*cols), target, key=TRANSFER_KEY)
-        new = new.join(target.select(*TRANSFER_KEY), TRANSFER_KEY, "left_anti")
+        new = new.join(target.select(*TRANSFER_KEY), TRANSFER_KEY, "left_anti").select(*cols)
         bad = new.where(
             F.col("transaction_hash").isNull() | F.col("log_index").isNull()
             | ~F.col("from_address").startswith("0x") | ~F.col("to_address").startswith("0x")
@@ -82,7 +82,7 @@ def stream_ingest_transfers(
     _run(decoded.writeStream.foreachBatch(append_batch).option("checkpointLocation", checkpoint), available_now)
     if not store.exists(appended_root):
         return spark.createDataFrame([], base_transfers.schema)
-    return spark.read.parquet(appended_root).drop("batch")
+    return spark.read.parquet(appended_root).select(*cols)
 
 
 def _publish_state(store: TableStore, name: str):
