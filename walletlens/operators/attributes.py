@@ -175,3 +175,17 @@ SELECT f.chain, f.from_address AS address, b.timestamp AS created_at
 FROM first_block f
 JOIN block_times b ON b.chain = f.chain AND b.number = f.number
 """
+
+ENS_NAMES_SQL = """
+SELECT lower(address) AS address, MIN(name) AS ens_name
+FROM address_lists
+WHERE list_kind = 'ens_name' AND address IS NOT NULL AND name IS NOT NULL AND name <> ''
+GROUP BY lower(address)
+"""
+
+EMAILS_SQL = """
+SELECT lower(address) AS address, MIN(name) AS email
+FROM address_lists
+WHERE list_kind = 'user_email' AND address IS NOT NULL AND name IS NOT NULL AND name <> ''
+GROUP BY lower(address)
+"""

@@ -69,3 +69,20 @@ def wallet_last_events(events: DataFrame) -> DataFrame:
         F.timestamp_seconds(ms_to_second_ceil(F.col("_w.ts"))).alias("last_event_timestamp"),
         F.col("_w.source").alias("source"),
     )
+
+
+# The event counts as plain SQL over the raw events.
+DAILY_EVENT_COUNTS_SQL = """
+SELECT tracker_id, type AS event_type, COUNT(DISTINCT id) AS count,
+       CAST(to_timestamp(CEIL(timestamp / 1000.0)) AS DATE) AS timestamp
+FROM tracker_events
+WHERE tracker_id IS NOT NULL AND tracker_id <> ''
+GROUP BY tracker_id, type, CAST(to_timestamp(CEIL(timestamp / 1000.0)) AS DATE)
+"""
+
+EVENT_SOURCES_SQL = """
+SELECT tracker_id, type AS event_type, COALESCE(page_utm_source, 'empty') AS source, COUNT(DISTINCT id) AS count
+FROM tracker_events
+WHERE tracker_id IS NOT NULL AND tracker_id <> ''
+GROUP BY tracker_id, type, COALESCE(page_utm_source, 'empty')
+"""
