@@ -89,3 +89,31 @@ def test_approximate_keeps_true_distances_and_most_ranks(spark):
             total += 1
             hits += i < len(have) and have[i][1] <= e + 1e-9
     assert hits >= 0.9 * total
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_wallet_tables_match_brute_force(spark, request, which):
+    from walletlens.plans import models
+
+    root = request.getfixturevalue(which)
+    k = 10
+    feats = models.wallet_features(spark, root)
+    rows = [(r.address, list(r.features)) for r in feats.collect()]
+    got = as_lists(nearest_wallets(feats, k=k, exact=True))
+    want = brute_force([(a, [x + 0.0 for x in v]) for a, v in rows], k)
+    assert {w for w, e in want.items() if e} == set(got)
+    for wallet, expected in want.items():
+        if not expected:
+            continue
+        have = got[wallet]
+        assert [b for b, _, _ in have] == [b for b, _ in expected], wallet
+        for (_, d, _), (_, e) in zip(have, expected):
+            assert d == pytest.approx(e, abs=1e-9)
+    approx = as_lists(nearest_wallets(feats, k=k, exact=False))
+    hits = total = 0
+    for wallet, expected in want.items():
+        have = approx.get(wallet, [])
+        for i, (_, e) in enumerate(expected):
+            total += 1
+            hits += i < len(have) and have[i][1] <= e + 1e-9
+    assert hits >= 0.9 * total
