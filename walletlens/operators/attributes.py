@@ -189,3 +189,11 @@ FROM address_lists
 WHERE list_kind = 'user_email' AND address IS NOT NULL AND name IS NOT NULL AND name <> ''
 GROUP BY lower(address)
 """
+
+LAST_OUTGOING_SQL = """
+SELECT chain, address, MAX(block_number) AS block_number FROM (
+  SELECT chain, from_address AS address, block_number FROM chain_txs
+  UNION ALL SELECT chain, from_address, block_number FROM token_transfers
+)
+GROUP BY chain, address
+"""

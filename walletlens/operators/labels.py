@@ -188,3 +188,14 @@ def wallet_labels(
 VOTERS_SQL = """
 SELECT DISTINCT lower(voter) AS address FROM votes
 """
+
+# Passive wallets as plain SQL: received a transaction, never sent anything on any chain.
+PASSIVE_SQL = """
+SELECT DISTINCT to_address AS address
+FROM chain_txs
+WHERE to_address IS NOT NULL AND to_address <> ''
+  AND to_address NOT IN (
+    SELECT from_address FROM chain_txs WHERE from_address IS NOT NULL
+    UNION SELECT from_address FROM token_transfers WHERE from_address IS NOT NULL
+  )
+"""

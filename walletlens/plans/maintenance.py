@@ -121,8 +121,20 @@ def upsert_contracts(spark: SparkSession, root: str) -> DataFrame:
     return ing.upsert_contracts(Run(spark, root, materialize=False).t.contracts)
 
 
-def normalize_votes(spark: SparkSession, root: str, since: int = 0) -> DataFrame:
-    return ing.normalize_votes(Run(spark, root, materialize=False).t.votes, since)
+def normalize_votes(spark: SparkSession, root: str, since: int = 0, store: TableStore | None = None,
+                    name: str = "votes_loaded") -> DataFrame:
+    """Flatten the fetched vote pages created since ``since``; store the votes not yet stored.
+
+    The newest ``created`` time of the stored votes is published as the start of
+    the next fetch. Returns every normalised vote of this fetch.
+    """
+    r = Run(spark, root, store=store, materialize=False)
+    fetched = ing.normalize_votes(r.t.votes, since)
+    prior = r.store.read(name)
+    fresh = fetched if prior is None else ing.insert_new_keys(prior, fetched, ["id"])
+    stored = r.store.publish(name, fresh if prior is None else prior.unionByName(fresh))
+    r.store.publish(f"{name}_mark", stored.agg(F.max("created").alias("next_since")))
+    return fetched
 
 
 # Streams -----------------------------------------------------------------------

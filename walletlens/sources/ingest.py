@@ -237,3 +237,9 @@ SELECT DISTINCT l.chain, l.block_number, l.log_index, l.transaction_hash, l.tran
 FROM logs l
 WHERE EXISTS (SELECT 1 FROM chain_txs t WHERE t.chain = l.chain AND t.hash = l.transaction_hash)
 """
+
+NORMALIZE_VOTES_SQL = """
+SELECT DISTINCT id, voter, to_timestamp(created) AS created, choice, space.id AS space
+FROM votes
+WHERE created >= 0
+"""
