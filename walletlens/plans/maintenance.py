@@ -206,9 +206,18 @@ def freshness_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     }, as_of)
 
 
-def quality_report_transfers(spark: SparkSession, root: str) -> DataFrame:
-    t = Run(spark, root, materialize=False).t
-    return q.quality_report(t.token_transfers, q.transfer_suite(t.blocks))
+def quality_report_transfers(spark: SparkSession, root: str, store: TableStore | None = None,
+                             name: str = "token_transfers_checked") -> DataFrame:
+    """Run the transfer suite; promote the table to ``name`` only when every check passed.
+
+    Returns one row per check with its failure count.
+    """
+    r = Run(spark, root, store=store, materialize=False)
+    report = q.quality_report(r.t.token_transfers, q.transfer_suite(r.t.blocks))
+    rows = report.collect()  # one row per check
+    if all(row["passed"] for row in rows):
+        r.store.publish(name, r.t.token_transfers)
+    return spark.createDataFrame(rows, report.schema)
 
 
 # Exports -----------------------------------------------------------------------
