@@ -117,3 +117,17 @@ def test_wallet_tables_match_brute_force(spark, request, which):
             total += 1
             hits += i < len(have) and have[i][1] <= e + 1e-9
     assert hits >= 0.9 * total
+
+
+def test_crowded_cluster_matches_brute_force(spark):
+    # A tight cluster of distinct vectors far denser than the rest, so the first
+    # grid cells would hold most of the data unless they are narrowed.
+    rnd = random.Random(11)
+    rows = [(f"0xc{i:04x}", [rnd.uniform(0, 1e-3), rnd.uniform(0, 1e-3)]) for i in range(300)]
+    rows += [(f"0xs{i:04x}", [rnd.uniform(-100, 100), rnd.uniform(-100, 100)]) for i in range(40)]
+    df = spark.createDataFrame(rows, "address string, features array<double>")
+    got = as_lists(nearest_wallets(df, k=3, exact=True))
+    want = brute_force(rows, 3)
+    assert set(got) == set(want)
+    for wallet, expected in want.items():
+        assert [b for b, _, _ in got[wallet]] == [b for b, _ in expected], wallet

@@ -15,6 +15,8 @@ Many wallets share one feature vector, so the search runs over distinct vectors:
   since every vector outside the adjacent cells is farther than one cell width.
   Queries that are not settled move to a grid of twice the width; at the
   coarsest level the adjacent cells cover the whole box, so every query ends.
+  The first width is halved until no cell is crowded, so clustered vectors do
+  not make one cell's pairs quadratic in the cluster size.
 
 The approximate search accepts the first grid level that yields enough
 neighbours, without asking for the radius proof. Both return true distances.
@@ -92,7 +94,7 @@ def _shared_vector_rows(wallets: DataFrame, big: DataFrame, k: int, hot_members:
 
 
 def _grid_search(groups: DataFrame, queries: DataFrame, k: int, exact: bool, level0_points: float,
-                 max_levels: int = 64) -> DataFrame:
+                 max_cell_points: int = 256, max_levels: int = 128) -> DataFrame:
     """``(qv, v, distance, top)``: candidate vectors that settle each query vector."""
     dims = groups.select(F.max(F.size("v"))).first()[0] or 0
     bounds = groups.agg(
@@ -116,6 +118,14 @@ def _grid_search(groups: DataFrame, queries: DataFrame, k: int, exact: bool, lev
     offset_col = F.array(*[F.array(*[F.lit(x).cast("long") for x in o]) for o in offsets])
 
     cand = groups.select("v", F.least(F.col("n"), F.lit(k)).alias("m"), "top")
+    # Clustered data crowds a few cells: halve the width until no first-level cell
+    # holds more than max_cell_points distinct vectors, so first-level pairs stay
+    # bounded per query.
+    for _ in range(60):
+        crowd = cand.groupBy(_cell("v", eff, lows, width).alias("c")).count().agg(F.max("count")).first()[0]
+        if crowd is None or crowd <= max_cell_points:
+            break
+        width /= 2.0
     pending = queries.select(F.col("v").alias("qv"), (F.lit(k + 1) - F.col("n")).alias("need"))
     settled = []
     for _ in range(max_levels):
