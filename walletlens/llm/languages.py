@@ -14,14 +14,14 @@ BUCKETS = 4096
 PIECE_BYTES = 1 << 20
 UNDETERMINED = "und"
 
-_LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)).lower()
+LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)).lower()
 
 
 def profile(text: bytes) -> np.ndarray:
     """Unit-length vector of the square roots of hashed two- and three-byte letter sequences."""
     counts = np.zeros(BUCKETS, np.int64)
     for at in range(0, len(text), PIECE_BYTES):
-        codes = np.frombuffer(text[at : at + PIECE_BYTES + 2].translate(_LETTERS), np.uint8).astype(np.uint32)
+        codes = np.frombuffer(text[at : at + PIECE_BYTES + 2].translate(LETTERS), np.uint8).astype(np.uint32)
         pairs = (codes[:-1] << np.uint32(8)) | codes[1:]
         for grams in (pairs + np.uint32(1 << 24), (pairs[:-1] << np.uint32(8)) | codes[2:]):
             counts += np.bincount((grams * np.uint32(2654435761)) >> np.uint32(20), minlength=BUCKETS)

@@ -127,6 +127,23 @@ def describe(findings: Column) -> Column:
     return F.concat_ws(",", F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])))
 
 
+def redact(text: Column, findings: Column, mark: str = "[SECRET]") -> Column:
+    """``text`` with ``mark`` in place of each finding; findings that overlap share one mark."""
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("pieces"))
+
+    def step(state: Column, found: Column) -> Column:
+        apart = found["start"] >= state["at"]
+        before = text.substr(state["at"] + 1, found["start"] - state["at"])
+        pieces = F.when(apart, F.concat(state["pieces"], F.array(before, F.lit(mark)))).otherwise(state["pieces"])
+        return F.struct(F.greatest(state["at"], found["end"]).alias("at"), pieces.alias("pieces"))
+
+    def finish(state: Column) -> Column:
+        rest = text.substr(state["at"] + 1, F.length(text))
+        return F.concat(F.array_join(state["pieces"], ""), rest)
+
+    return F.when(F.size(findings) > 0, F.aggregate(findings, begin, step, finish)).otherwise(text)
+
+
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Counts, digest and spans of the secrets in every document."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", F.col("text").alias("content"))

@@ -7,10 +7,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletlens.llm.languages import _LETTERS, is_held_out
+from walletlens.llm.languages import LETTERS, is_held_out
 from walletlens.llm.words import words
 
 BUCKET_BITS = 22
@@ -24,7 +25,7 @@ _SENTENCE_END[list(b".!?\n")] = True
 def sentence_features(text: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashed features of each word (itself and its beginnings), its sentence, and the sentences' offsets."""
     text = text or b""
-    found = words(text.translate(_LETTERS), PREFIX_BYTES)
+    found = words(text.translate(LETTERS), PREFIX_BYTES)
     ends = np.flatnonzero(_SENTENCE_END[np.frombuffer(text, np.uint8)])
     place = np.searchsorted(ends, found.start)
     first = np.flatnonzero(np.diff(place, prepend=-1))
@@ -133,6 +134,13 @@ def fit_toxicity(labelled: DataFrame, sample_rows: int = 4000) -> ToxicityModel
                         np.repeat(np.arange(len(sizes)), sizes), toxic)
 
 
+def score_text(text: bytes | None, model: ToxicityModel | None) -> tuple[float, np.ndarray, np.ndarray]:
+    """Score of a text, and the score and byte offset of each of its sentences."""
+    buckets, sentence, starts = sentence_features(text)
+    each = model.sentence_scores(buckets, sentence, len(starts)) if model else np.zeros(len(starts))
+    return noisy_or(each), each, starts
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None, threshold: float = 0.5) -> DataFrame:
     """Score every text of ``docs`` (``doc_id``, ``text``; other columns are ignored).
 
@@ -145,9 +153,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None, threshold: floa
         for batch in batches:
             scores, spots = [], []
             for text in batch["text"]:
-                buckets, sentence, starts = sentence_features(text)
-                each = model.sentence_scores(buckets, sentence, len(starts)) if model else np.zeros(len(starts))
-                scores.append(noisy_or(each))
+                score, each, starts = score_text(text, model)
+                scores.append(score)
                 spots.append([{"start": int(starts[k]), "score": float(each[k])}
                               for k in np.flatnonzero(each >= threshold)])
             yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scores,
@@ -157,6 +164,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None, threshold: floa
         run, "doc_id long, score double, predicted int, sentences array<struct<start: long, score: double>>")
 
 
+def drop_toxic(docs: DataFrame, model: ToxicityModel | None, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose ``text`` scores below ``threshold``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text").cast(pa.binary())
+            yield batch.filter(pa.array([score_text(text.as_py(), model)[0] < threshold for text in texts], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def learn_from_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     """Fit on the labelled documents that are not held out."""
     return fit_toxicity(docs.select("doc_id", "text").where(~is_held_out()).join(

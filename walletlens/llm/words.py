@@ -20,7 +20,7 @@ PIECE_BYTES = 1 << 20
 _GAP = re.compile(rb"[\x20\x09-\x0D]")
 _IS_GAP = np.zeros(256, bool)
 _IS_GAP[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
-_BASE = 0x9E3779B97F4A7C15
+BASE = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
 _SHINGLE_BASE = np.uint64(0xD6E8FEB86659FD93)
 
@@ -33,7 +33,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=4)
-def _powers(size: int, base: int) -> np.ndarray:
+def powers(size: int, base: int) -> np.ndarray:
     out = np.full(size, base, np.uint64)
     out[0] = 1
     return np.cumprod(out, dtype=np.uint64)
@@ -56,8 +56,8 @@ def _hash_piece(data: bytes, prefix_bytes: tuple[int, ...]) -> Words:
     start, end = edges[::2], edges[1::2]
     size = max(PIECE_BYTES, 1 << (len(codes)).bit_length())
     sums = np.zeros(len(codes) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[codes] * _powers(size, _BASE)[: len(codes)], out=sums[1:])
-    unshift = _powers(size, pow(_BASE, -1, 2**64))[start]
+    np.cumsum(_BYTE_CODES[codes] * powers(size, BASE)[: len(codes)], out=sums[1:])
+    unshift = powers(size, pow(BASE, -1, 2**64))[start]
     prefixes = {k: mix((sums[np.minimum(start + k, end)] - sums[start]) * unshift) for k in prefix_bytes}
     return Words(start, end, mix((sums[end] - sums[start]) * unshift), prefixes)
 
