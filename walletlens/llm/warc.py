@@ -121,7 +121,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     pieces = written(owned.withColumn("parts", F.count("*").over(Window.partitionBy("file", "owner"))).where(
         "parts > 1").select("file", "line", "owner"), "pieces")
 
-    texts = lines.where("value != ''").select("file", "line", "value").join(pieces, ["file", "line"], "left")
+    texts = lines.select("file", "line", "value").join(pieces, ["file", "line"], "left").where(
+        "value != '' or owner is not null")
     whole = texts.where("owner is null").select("value")
     joined = texts.where("owner is not null").groupBy("file", "owner").agg(
         F.array_sort(F.collect_list(F.struct("line", "value"))).alias("parts")).select(
