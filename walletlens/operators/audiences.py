@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from walletlens.functions import amounts as A
 from walletlens.functions.addresses import CHAINS
 from walletlens.operators.tokens import drop_contract_wallets, last_receivers, net_limbs
+from walletlens.sources.tables import TRANSFER_KEY
 
 CROSS_CHAIN = "cross-chain"
 
@@ -77,9 +78,13 @@ def claimed_export(claimed: DataFrame) -> DataFrame:
 
 def single_claimed(transfers: DataFrame, chain: str, contract: str, is_fungible: bool,
                    contract_set: DataFrame, blacklist: DataFrame) -> DataFrame:
-    """Holders of one contract straight from transfers; the filter reaches the Parquet scan."""
+    """Holders of one contract straight from transfers, which may hold repeated rows.
+
+    Rows of other contracts are filtered out in the Parquet scan, before copies are removed.
+    """
     token = contract.strip().lower()
     one = transfers.where((F.col("chain") == chain.strip().lower()) & (F.col("token_address") == token))
+    one = one.dropDuplicates(TRANSFER_KEY)
     if is_fungible:
         sums = net_limbs(one, ["chain", "token_address"])
         holders = sums.where(A.sign_of(*A.limb_cols()) > 0).select("chain", "wallet", "token_address")
@@ -93,7 +98,7 @@ def validate_claims(requests: DataFrame, contract_set: DataFrame, claims: DataFr
     """First failing check per request: address shape, chain, contract exists, not yet claimed."""
     req = requests.select(
         F.col("list_id").alias("request_id"), F.lower("chain").alias("chain"), F.lower("address").alias("address")
-    )
+    ).distinct()
     known = contract_set.select("chain", "address").distinct().withColumn("_known", F.lit(True))
     taken = claims.select("chain", "address").distinct().withColumn("_taken", F.lit(True))
     checked = req.join(known, ["chain", "address"], "left").join(taken, ["chain", "address"], "left")

@@ -229,7 +229,10 @@ def wallet_usd_cap(stable: DataFrame, native_wei: DataFrame | None, eth_price: D
     s0 = F.coalesce(F.col("_s"), F.lit(0).cast("decimal(38,18)"))
     n0 = F.coalesce(F.col("_n"), F.lit(0).cast(RAW))
     s_int = F.floor(s0).cast(RAW)
-    s_frac = ((s0 - F.floor(s0)) * F.lit(10**18).cast("decimal(19,0)")).cast(RAW)
+    # In two steps, as one factor of 10^18 would need more digits than a decimal has.
+    billion = F.lit(10**9).cast("decimal(10,0)")
+    fraction = (F.pmod(s0, F.lit(1).cast("decimal(1,0)")) * billion).cast("decimal(19,9)") * billion
+    s_frac = fraction.cast(RAW)
     n_int = drop_digits(n0, 26)
     n_frac = (n0 - n_int * F.lit(str(10**26)).cast("decimal(27,0)")).cast(RAW)
     carry = F.when(

@@ -9,6 +9,8 @@ input folder is only read.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,35 +140,39 @@ def normalize_votes(spark: SparkSession, root: str, since: int = 0, store: Table
 
 
 # Streams -----------------------------------------------------------------------
+def _stream_name(label: str, root: str) -> str:
+    """Where a stream over the tables of ``root`` keeps its progress and output, the same on every run."""
+    return f"streams/{label}-{sha256(root.encode()).hexdigest()[:16]}"
+
+
 def stream_ingest_token_transfers(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """The log decoder as a stream over the landed logs, from the loaded transfers."""
     r = Run(spark, root, store=store, materialize=False)
-    name = r.store.scratch("stream_token_transfers").split(r.store.root + "/", 1)[1]
+    name = _stream_name("token_transfers", r.t.root)
     base = r.t.token_transfers.select(*ing.TRANSFER_COLUMNS)
-    return streams.stream_ingest_transfers(spark, r.t.root, "logs.parquet", r.t.logs.schema, base, r.store,
+    return streams.stream_ingest_transfers(spark, f"{r.t.root}/logs.parquet", r.t.logs.schema, base, r.store,
                                            name)
 
 
 def stream_event_counts(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Daily event counts kept by a stream over the tracker events (source counts beside them)."""
     r = Run(spark, root, store=store, materialize=False)
-    name = r.store.scratch("stream_event_counts").split(r.store.root + "/", 1)[1]
-    daily, _sources = streams.stream_event_counts(spark, r.t.root, "tracker_events.parquet",
-                                                  r.t.tracker_events.schema, r.store, name)
+    name = _stream_name("event_counts", r.t.root)
+    daily, _sources = streams.stream_event_counts(spark, f"{r.t.root}/tracker_events.parquet", r.t.tracker_events.schema, r.store, name)
     return daily
 
 
 def stream_latest_prices(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     r = Run(spark, root, store=store, materialize=False)
-    name = r.store.scratch("stream_latest_prices").split(r.store.root + "/", 1)[1]
-    return streams.stream_latest_prices(spark, r.t.root, "price_ticks.parquet", r.t.price_ticks.schema,
+    name = _stream_name("latest_prices", r.t.root)
+    return streams.stream_latest_prices(spark, f"{r.t.root}/price_ticks.parquet", r.t.price_ticks.schema,
                                         r.store, name)
 
 
 def stream_votes(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     r = Run(spark, root, store=store, materialize=False)
-    name = r.store.scratch("stream_votes").split(r.store.root + "/", 1)[1]
-    return streams.stream_votes(spark, r.t.root, "votes.parquet", r.t.votes.schema, r.store, name)
+    name = _stream_name("votes", r.t.root)
+    return streams.stream_votes(spark, f"{r.t.root}/votes.parquet", r.t.votes.schema, r.store, name)
 
 
 # Checks ------------------------------------------------------------------------

@@ -316,9 +316,9 @@ def single_claimed(spark: SparkSession, root: str, chain: str | None = None, con
     """Holders of one claimed contract; by default the first claim of the claim list."""
     r = Run(spark, root)
     if contract is None:
-        first = r.claims.orderBy("chain", "address").first()
+        first = r.claims.dropna(subset=["chain", "address"]).orderBy("chain", "address").first()
         chain, contract, is_fungible = first["chain"], first["address"], bool(first["is_fungible"])
-    return aud.single_claimed(r.t.distinct_transfers(), chain, contract, bool(is_fungible), r.contract_set,
+    return aud.single_claimed(r.t.token_transfers, chain, contract, bool(is_fungible), r.contract_set,
                               r.blacklist)
 
 

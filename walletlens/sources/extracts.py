@@ -26,7 +26,7 @@ def _cast_by_name(df: DataFrame, schema: StructType) -> DataFrame:
 
 def read_csv_extracts(spark: SparkSession, root: str, entity: str, schema: StructType,
                       chain: str = "*", start: int | None = None, end: int | None = None) -> DataFrame:
-    """Typed rows of one entity's CSV extracts; optional block range on the file names.
+    """Typed rows of one entity's CSV extracts; optional range of block numbers, both ends included.
 
     Empty strings become NULL. Array columns are written as JSON text and parsed back.
     """
@@ -39,10 +39,11 @@ def read_csv_extracts(spark: SparkSession, root: str, entity: str, schema: Struc
         if field.name in df.columns and field.dataType.typeName() in ("array", "struct", "map"):
             df = df.withColumn(field.name, F.from_json(field.name, field.dataType))
     typed = _cast_by_name(df, schema)
-    if start is not None and "block_number" in schema.fieldNames():
-        typed = typed.where(F.col("block_number") >= start)
-    if end is not None and "block_number" in schema.fieldNames():
-        typed = typed.where(F.col("block_number") <= end)
+    block = "block_number" if "block_number" in schema.fieldNames() else "number"
+    if start is not None:
+        typed = typed.where(F.col(block) >= start)
+    if end is not None:
+        typed = typed.where(F.col(block) <= end)
     return typed
 
 
@@ -74,7 +75,7 @@ def read_jdbc(spark: SparkSession, url: str, query: str, properties: dict | None
               partition_column: str | None = None, lower: int = 0, upper: int = 0,
               partitions: int = 1) -> DataFrame:
     """Snapshot a relational query; an empty result is an error."""
-    reader = spark.read.format("jdbc").option("url", url).option("query", query)
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", f"({query}) source")
     for k, v in (properties or {}).items():
         reader = reader.option(k, v)
     if partition_column:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletlens.operators.events import event_day
+from walletlens.operators.events import daily_event_counts, event_sources
 from walletlens.operators.prices import SYMBOL_COINS, _coin_of
 from walletlens.sources.ingest import TRANSFER_KEY, decode_transfer_logs, split_by_mark
 from walletlens.sources.store import TableStore
@@ -27,13 +27,16 @@ def _run(writer, available_now: bool = True, timeout: float | None = None):
     return q
 
 
-def landed_files(spark: SparkSession, schema, folder: str, pattern: str = "*.parquet",
-                 files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet files landing in ``folder`` whose names match ``pattern``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+def landed_files(spark: SparkSession, schema, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of a Parquet table's files, whether ``path`` is one file or a folder that more files land in.
+
+    Spark takes a plain path for a folder, so the path is given as a pattern that only it matches.
+    """
+    path = path.rstrip("/")
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _batch_folder(base: str, batch_id: int) -> str:
@@ -42,8 +45,7 @@ def _batch_folder(base: str, batch_id: int) -> str:
 
 def stream_ingest_transfers(
     spark: SparkSession,
-    logs_folder: str,
-    logs_pattern: str,
+    logs_path: str,
     logs_schema,
     base_transfers: DataFrame,
     store: TableStore,
@@ -60,7 +62,7 @@ def stream_ingest_transfers(
     root = store.table_path(name)
     appended_root = f"{root}/appended"
     checkpoint = f"{root}/_checkpoint"
-    stream = landed_files(spark, logs_schema, logs_folder, logs_pattern)
+    stream = landed_files(spark, logs_schema, logs_path)
     decoded = decode_transfer_logs(stream)
     cols = list(base_transfers.columns)
 
@@ -91,40 +93,36 @@ def _publish_state(store: TableStore, name: str):
     return publish
 
 
-def stream_event_counts(spark: SparkSession, events_folder: str, events_pattern: str, schema, store: TableStore, name: str,
+def stream_event_counts(spark: SparkSession, events_path: str, schema, store: TableStore, name: str,
                         available_now: bool = True) -> tuple[DataFrame, DataFrame]:
     """Daily event counts and source counts kept current from one event stream.
 
-    Retried events share an id, so ids are de-duplicated in streaming state before
-    counting; no watermark drops late events, so an event counts in its own day
-    whenever it lands. The aggregate state is small (tracker x type x day), so the
-    complete result is published after every micro-batch.
+    Each micro-batch adds the few columns that counting needs to ``<name>/events`` and publishes both
+    tables anew from there. Retried events share an id and count once however late a copy lands, without
+    any streaming state that grows with the ids seen.
     """
-    events = landed_files(spark, schema, events_folder, events_pattern).where(
-        F.col("tracker_id").isNotNull() & (F.col("tracker_id") != "")
-    )
-    unique = events.dropDuplicates(["id"])
-    daily = unique.groupBy("tracker_id", F.col("type").alias("event_type"), event_day().alias("timestamp")).agg(
-        F.count("*").alias("count")
-    ).select("tracker_id", "event_type", "count", "timestamp")
-    sources = unique.groupBy(
-        "tracker_id", F.col("type").alias("event_type"),
-        F.coalesce(F.col("page_utm_source"), F.lit("empty")).alias("source"),
-    ).agg(F.count("*").alias("count"))
-    root = store.table_path(name)
-    for label, agg in (("daily", daily), ("sources", sources)):
-        w = agg.writeStream.outputMode("complete").foreachBatch(_publish_state(store, f"{name}/{label}")).option(
-            "checkpointLocation", f"{root}/_checkpoint_{label}"
-        )
-        _run(w, available_now)
-    return store.read(f"{name}/daily"), store.read(f"{name}/sources")
+    seen = f"{store.table_path(name)}/events"
+    columns = ["id", "tracker_id", "type", "timestamp", "page_utm_source"]
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        batch.distinct().write.mode("overwrite").parquet(_batch_folder(seen, batch_id))
+        events = spark.read.parquet(seen)
+        store.publish(f"{name}/daily", daily_event_counts(events))
+        store.publish(f"{name}/sources", event_sources(events))
+
+    events = landed_files(spark, schema, events_path).select(*columns)
+    _run(events.writeStream.foreachBatch(count).option(
+        "checkpointLocation", f"{store.table_path(name)}/_checkpoint"), available_now)
+    none = spark.createDataFrame([], schema)
+    daily, sources = store.read(f"{name}/daily"), store.read(f"{name}/sources")
+    return (daily_event_counts(none) if daily is None else daily, event_sources(none) if sources is None else sources)
 
 
-def stream_latest_prices(spark: SparkSession, ticks_folder: str, ticks_pattern: str, schema, store: TableStore, name: str,
+def stream_latest_prices(spark: SparkSession, ticks_path: str, schema, store: TableStore, name: str,
                          symbol_map: dict[str, str] | None = None, available_now: bool = True) -> DataFrame:
     """Newest price per mapped symbol as polls arrive; an older late poll never wins."""
     symbol_map = symbol_map or SYMBOL_COINS
-    ticks = landed_files(spark, schema, ticks_folder, ticks_pattern).where(
+    ticks = landed_files(spark, schema, ticks_path).where(
         F.col("symbol_price").isNotNull() & F.col("symbol_id").isin(list(symbol_map))
     )
     state = ticks.groupBy("symbol_id").agg(
@@ -141,14 +139,14 @@ def stream_latest_prices(spark: SparkSession, ticks_folder: str, ticks_pattern:
     return store.read(name)
 
 
-def stream_votes(spark: SparkSession, votes_folder: str, votes_pattern: str, schema, store: TableStore, name: str,
+def stream_votes(spark: SparkSession, votes_path: str, schema, store: TableStore, name: str,
                  available_now: bool = True) -> DataFrame:
     """Append each vote id once, however often overlapping pages repeat it.
 
     ``dropDuplicates(["id"])`` keeps the seen ids in checkpointed state, so a copy
     arriving in any later batch, or after a restart, is not appended again.
     """
-    votes = landed_files(spark, schema, votes_folder, votes_pattern).dropDuplicates(["id"]).select(
+    votes = landed_files(spark, schema, votes_path).dropDuplicates(["id"]).select(
         "id", "voter", F.timestamp_seconds("created").alias("created"), "choice",
         F.col("space.id").alias("space"),
     )
