@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletlens.llm.components import components
@@ -16,6 +16,7 @@ from walletlens.llm.words import mix, shingles
 
 COORDINATES = 256
 MISSED_LINKS = 1e-4
+PARITY_WORDS = 8
 _ROUND_SEEDS = np.random.default_rng(8).integers(0, 2**63, 2 * COORDINATES, dtype=np.uint64)
 _BIN_BITS = np.uint64(64 - COORDINATES.bit_length() + 1)
 _VALUE_BITS = np.uint64(48)
@@ -63,8 +64,25 @@ def band_keys(values: np.ndarray, rows: int) -> np.ndarray:
     return keys
 
 
+def parity(items: np.ndarray) -> np.ndarray:
+    """For each of 512 slots, whether an odd number of ``items`` falls into it, packed into 64-bit words.
+
+    Every item that only one of two sets has flips one slot, so the parities of two sets differ in no more
+    slots than there are such items.
+    """
+    odd = np.bincount(items & np.uint64(64 * PARITY_WORDS - 1), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def _may_be_similar(similarity: float) -> Column:
+    """False only for pairs whose sets, by their sizes and parities, have too little in common."""
+    differ = sum(F.bit_count(F.col("parity_a")[k].bitwiseXOR(F.col("parity_b")[k])) for k in range(PARITY_WORDS))
+    percent = round(100 * similarity)
+    return (100 + percent) * differ <= (100 - percent) * (F.col("size_a") + F.col("size_b"))
+
+
 def _sketched(docs: DataFrame, similarity: float, shingle_words: int) -> DataFrame:
-    """Size, identity and band keys of each document's shingle set."""
+    """Size, identity, parity and band keys of each document's shingle set."""
     rows = rows_per_band(similarity)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -74,10 +92,11 @@ def _sketched(docs: DataFrame, similarity: float, shingle_words: int) -> DataFra
                 "id": batch["id"],
                 "n_shingles": [len(s) for s in sets],
                 "set_id": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
+                "parity": [parity(s) if len(s) else None for s in sets],
                 "bands": [band_keys(sketch(s), rows).view(np.int64) if len(s) else None for s in sets],
             })
 
-    return docs.mapInPandas(run, "id long, n_shingles long, set_id binary, bands array<long>")
+    return docs.mapInPandas(run, "id long, n_shingles long, set_id binary, parity array<long>, bands array<long>")
 
 
 def _similar(pairs: DataFrame, docs: DataFrame, similarity: float, shingle_words: int) -> DataFrame:
@@ -109,8 +128,9 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words: int
 
     Documents with equal shingle sets are folded into one representative before the search. Each
     representative is checked against the smallest member of each of its buckets; members that are then
-    still apart from others in a bucket are checked against those others, so every pair that shares a
-    band is either checked or already connected. No bucket is gathered in one task.
+    still apart from others in a bucket are checked against those others, unless the parities of their sets
+    prove too large a difference. So every similar pair that shares a band is either checked or already
+    connected, and a bucket of merely related texts does not produce all its pairs.
 
     Null and wordless texts have no shingles and stand alone. Rows with a null id stand alone with a null
     component and are kept. Repeated ids count as one document. Other columns are ignored.
@@ -134,18 +154,20 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words: int
         "key", "id", F.coalesce("component", "id").alias("component"))
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
         "low < high").select("key")
-    apart = written(placed.join(split, "key"), "apart")
-    left = apart.select("key", F.col("id").alias("a"), F.col("component").alias("component_a"))
-    right = apart.select("key", F.col("id").alias("b"), F.col("component").alias("component_b"))
-    rest = written(left.join(right, "key").where("component_a > component_b").select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    apart = written(placed.join(split, "key").join(
+        sketched.where("id is not null").select("id", F.col("n_shingles").alias("size"), "parity").dropDuplicates(["id"]),
+        "id"), "apart")
+    side = lambda end: apart.select("key", F.col("id").alias(end), *[
+        F.col(name).alias(f"{name}_{end}") for name in ("component", "size", "parity")])
+    rest = written(side("a").join(side("b"), "key").where("component_a > component_b").where(
+        _may_be_similar(similarity)).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
         .join(first, ["a", "b"], "left_anti"), "pairs")
     if not rest.isEmpty():
         more = written(_similar(rest, docs, similarity, shingle_words), "links")
         if not more.isEmpty():
             found = components(links.unionByName(more))
 
-    component = F.coalesce("component", "representative", "id")
+    component = F.when(F.col("id").isNotNull(), F.coalesce("component", "representative", "id"))
     return (
         owners.join(found.withColumnRenamed("node", "representative"), "representative", "left")
         .select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id"),
