@@ -66,6 +66,20 @@ def chain_cutoff(blocks: DataFrame, days: int | None, as_of=None) -> DataFrame |
     )
 
 
+def from_cutoff(cutoffs: DataFrame) -> Column:
+    """Filter for rows at or after their chain's cutoff block, with the cutoffs as literals.
+
+    Reads the cutoffs, one row per chain, right away, so that the Parquet scan can skip older row groups.
+    Chains without a cutoff keep every row.
+    """
+    chain, block = F.col("chain"), F.col("block_number")
+    rows = cutoffs.where("chain is not null").collect()
+    keep = chain.isNull() | ~chain.isin([r["chain"] for r in rows])
+    for r in rows:
+        keep = keep | ((chain == r["chain"]) & (block >= r["cutoff"]))
+    return keep
+
+
 def after_cutoff(df: DataFrame, cutoffs: DataFrame | None, inclusive: bool) -> DataFrame:
     """Rows of ``df`` with ``block_number`` above (or at, if inclusive) their chain's cutoff.
 

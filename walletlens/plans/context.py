@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletlens.functions.timecut import chain_cutoff
+from walletlens.functions.timecut import chain_cutoff, from_cutoff
 from walletlens.operators import attributes as attr
 from walletlens.operators import audiences as aud
 from walletlens.operators import events as ev
@@ -26,7 +26,7 @@ from walletlens.operators import profile as pf
 from walletlens.operators import scores as sc
 from walletlens.operators import tokens as tk
 from walletlens.sources.store import TableStore
-from walletlens.sources.tables import WalletTables
+from walletlens.sources.tables import TRANSFER_KEY, WalletTables
 
 DOLLAR_COINS = ["DAI", "USDC", "USDT"]
 
@@ -42,6 +42,7 @@ class Run:
         self.store = store or TableStore(spark)
         self.materialize = materialize
         self._cuts: dict = {}
+        self._since: dict = {}
 
     def keep(self, name: str, df: DataFrame) -> DataFrame:
         """Write a shared intermediate once and hand out the written copy.
@@ -61,9 +62,34 @@ class Run:
     # Parameters and lists --------------------------------------------------
     def cutoff(self, days: int | None) -> DataFrame | None:
         if days not in self._cuts:
-            self._cuts[days] = chain_cutoff(self.t.distinct_blocks(), days, self.as_of)
+            self._cuts[days] = chain_cutoff(self.t.blocks, days, self.as_of)
         return self._cuts[days]
 
+    def _recent(self, name: str, days: int | None) -> DataFrame:
+        """Rows of a raw table from the cutoff block on, copies included."""
+        if days is None:
+            return self.t.raw(name)
+        if days not in self._since:
+            self._since[days] = from_cutoff(self.cutoff(days))
+        return self.t.raw(name).where(self._since[days])
+
+    # Copies of a record are identical, so filters may come first; only what they leave is shuffled.
+    def transfers(self, days: int | None, tokens: DataFrame | None = None) -> DataFrame:
+        """Distinct transfers of the last ``days``, of ``tokens`` (``chain``, ``token_address``) if given."""
+        rows = self._recent("token_transfers", days)
+        if tokens is not None:
+            rows = rows.join(tokens.select("chain", "token_address").distinct(), ["chain", "token_address"],
+                             "left_semi")
+        return rows.dropDuplicates(TRANSFER_KEY)
+
+    def transactions(self, days: int | None) -> DataFrame:
+        """Distinct transactions of the last ``days``."""
+        return self._recent("chain_txs", days).dropDuplicates(["chain", "hash"])
+
+    def traces(self, days: int | None) -> DataFrame:
+        """Distinct traces of the last ``days``."""
+        return self._recent("traces", days).dropDuplicates(["chain", "trace_id"])
+
     @cached_property
     def blacklist(self) -> DataFrame:
         return self.t.chain_addresses("blacklist")
@@ -106,38 +132,39 @@ class Run:
 
     @cached_property
     def payments(self) -> DataFrame:
-        return tk.payment_transactions(self.t.distinct_transfers(), self.stablecoins().select(
+        return tk.payment_transactions(self._recent("token_transfers", 90), self.stablecoins().select(
             "chain", F.col("token_address").alias("address"), "name"), self.cutoff(90))
 
     @cached_property
     def trades(self) -> DataFrame:
-        return tk.nft_trades(self.t.distinct_transfers(), self.t.distinct_transactions(), self.registry,
+        return tk.nft_trades(self.transfers(90), self.t.chain_txs, self.registry,
                              self.payments, self.cutoff(90))
 
     # Flows -----------------------------------------------------------------
     def token_flows(self, days: int | None = 30) -> DataFrame:
         coins = self.stablecoins().select("chain", "token_address")
-        return fl.token_flows(self.t.distinct_transfers(), coins, self.cutoff(days))
+        return fl.token_flows(self.transfers(days, coins), coins, self.cutoff(days))
 
     def native_transfers(self, days: int | None = 30) -> DataFrame:
-        return fl.native_transfers(self.t.distinct_traces(), self.cutoff(days))
+        return fl.native_transfers(self.traces(days), self.cutoff(days))
 
     def native_totals(self, days: int | None = 30) -> DataFrame:
         flows = fl.native_flows(self.native_transfers(days))
-        paid = fl.fees_paid(self.t.distinct_transactions(), self.cutoff(days))
-        earned = fl.fees_earned(self.t.distinct_transactions(), self.t.distinct_blocks(), self.cutoff(days))
+        paid = fl.fees_paid(self.transactions(days), self.cutoff(days))
+        earned = fl.fees_earned(self.transactions(days), self.t.distinct_blocks(), self.cutoff(days))
         return fl.native_totals(flows, paid, earned)
 
     @cached_property
     def usd_volume(self) -> DataFrame:
         coins = self.stablecoins(DOLLAR_COINS)
-        flows = fl.token_flows(self.t.distinct_transfers(), coins.select("chain", "token_address"),
+        flows = fl.token_flows(self.transfers(30, coins), coins.select("chain", "token_address"),
                                self.cutoff(30))
         return fl.usd_volume(flows, coins, self.native_totals(30), self.eth_price)
 
     @cached_property
     def stable_balances(self) -> DataFrame:
-        return fl.stablecoin_balances(self.t.distinct_transfers(), self.stablecoins(DOLLAR_COINS))
+        coins = self.stablecoins(DOLLAR_COINS)
+        return fl.stablecoin_balances(self.transfers(None, coins), coins)
 
     @cached_property
     def native_wei(self) -> DataFrame:
@@ -150,7 +177,7 @@ class Run:
     # Attributes ------------------------------------------------------------
     @cached_property
     def first_seen(self) -> DataFrame:
-        return attr.first_seen(self.t.distinct_transactions(), self.t.distinct_blocks())
+        return attr.first_seen(self.t.chain_txs, self.t.distinct_blocks())
 
     @cached_property
     def tx_count(self) -> DataFrame:

@@ -50,7 +50,7 @@ def native_usd_by_tx(spark: SparkSession, root: str, days: int = 90, as_of=None)
     rounded half to even at 10^24, so no step rounds twice.
     """
     r = Run(spark, root, as_of)
-    txs = r.t.distinct_transactions().where((F.col("chain") == "ethereum") & (F.col("value") > 0))
+    txs = r.transactions(days).where((F.col("chain") == "ethereum") & (F.col("value") > 0))
     recent = after_cutoff(txs.select("chain", "hash", "value", "block_number"), r.cutoff(days), inclusive=True)
     p8 = r.eth_price.select(F.lit("ethereum").alias("chain"),
                             (F.col("eth_price") * F.lit(100000000)).cast("decimal(38,0)").alias("_p8"))
@@ -126,12 +126,12 @@ def native_flows(spark: SparkSession, root: str, days: int | None = 30, as_of=No
 
 def fees_paid(spark: SparkSession, root: str, days: int | None = 30, as_of=None) -> DataFrame:
     r = Run(spark, root, as_of)
-    return fl.fees_paid(r.t.distinct_transactions(), r.cutoff(days))
+    return fl.fees_paid(r.transactions(days), r.cutoff(days))
 
 
 def fees_earned(spark: SparkSession, root: str, days: int | None = 30, as_of=None) -> DataFrame:
     r = Run(spark, root, as_of)
-    return fl.fees_earned(r.t.distinct_transactions(), r.t.distinct_blocks(), r.cutoff(days))
+    return fl.fees_earned(r.transactions(days), r.t.distinct_blocks(), r.cutoff(days))
 
 
 def native_totals(spark: SparkSession, root: str, days: int | None = 30, as_of=None) -> DataFrame:
@@ -140,7 +140,7 @@ def native_totals(spark: SparkSession, root: str, days: int | None = 30, as_of=N
 
 def trace_volume_by_tx(spark: SparkSession, root: str, days: int = 30, as_of=None) -> DataFrame:
     r = Run(spark, root, as_of)
-    return fl.trace_volume_by_tx(r.t.distinct_traces(), r.cutoff(days))
+    return fl.trace_volume_by_tx(r.traces(days), r.cutoff(days))
 
 
 def usd_volume(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -473,13 +473,13 @@ def activated_wallets(spark: SparkSession, root: str) -> DataFrame:
 def recent_erc20_legs(spark: SparkSession, root: str, days: int = 30, as_of=None) -> DataFrame:
     r = Run(spark, root, as_of)
     erc20 = tk.tokens_where(r.registry, F.col("is_erc20") == F.lit(True))
-    return rp.recent_erc20_legs(r.t.distinct_transfers(), erc20, r.cutoff(days))
+    return rp.recent_erc20_legs(r.transfers(days), erc20, r.cutoff(days))
 
 
 def recent_stablecoin_legs(spark: SparkSession, root: str, days: int = 30, as_of=None) -> DataFrame:
     r = Run(spark, root, as_of)
     coins = r.t.address_list("stablecoin").select("chain", "address", "name")
-    return rp.recent_stablecoin_legs(r.t.distinct_transfers(), coins, r.cutoff(days))
+    return rp.recent_stablecoin_legs(r.transfers(days), coins, r.cutoff(days))
 
 
 def token_holder_counts(spark: SparkSession, root: str) -> DataFrame:
