@@ -17,6 +17,7 @@ from walletlens.llm.words import mix, shingles
 COORDINATES = 256
 MISSED_LINKS = 1e-4
 PARITY_WORDS = 8
+FILTER_BITS = 25
 _ROUND_SEEDS = np.random.default_rng(8).integers(0, 2**63, 2 * COORDINATES, dtype=np.uint64)
 _BIN_BITS = np.uint64(64 - COORDINATES.bit_length() + 1)
 _VALUE_BITS = np.uint64(48)
@@ -99,17 +100,42 @@ def _sketched(docs: DataFrame, similarity: float, shingle_words: int) -> DataFra
     return docs.mapInPandas(run, "id long, n_shingles long, set_id binary, parity array<long>, bands array<long>")
 
 
+def _slots(ids: np.ndarray) -> np.ndarray:
+    return (mix(ids.astype(np.int64).view(np.uint64)) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+
+
+def _id_filter(ids: DataFrame) -> np.ndarray:
+    """Packed bit set of the slots that ``ids`` fall into; its size is fixed, however many there are."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"slot": _slots(batch["id"].to_numpy())})
+
+    words = ids.mapInPandas(run, "slot long").groupBy(F.shiftright("slot", 5).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(slot & 31 as int))")).alias("bits")).toPandas()
+    bits = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
+    bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    return bits
+
+
 def _similar(pairs: DataFrame, docs: DataFrame, similarity: float, shingle_words: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose full shingle sets are similar enough."""
+    """The pairs ``a``, ``b`` whose full shingle sets are similar enough.
+
+    Only documents in a pair are compared. A bit set of their ids turns most others away within the scan, so
+    their texts are not shuffled; the join with the ids then removes the few that share a slot.
+    """
+    wanted = written(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "wanted")
+    bits = _id_filter(wanted)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "items": [
-                np.unique(shingles(text, shingle_words)).view(np.int64) for text in batch["text"]]})
+            slots = _slots(batch["id"].to_numpy())
+            batch = batch[(bits[slots >> 5] >> (slots & 31).astype(np.uint32)) & np.uint32(1) > 0]
+            sets = [np.unique(shingles(text, shingle_words)).view(np.int64) for text in batch["text"]]
+            yield pd.DataFrame({"id": batch["id"], "items": pd.Series(sets, batch.index, object)})
 
-    wanted = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-    sets = written(docs.join(wanted, "id", "left_semi").dropDuplicates(["id"])
-                   .mapInPandas(run, "id long, items array<long>"), "shingle-sets")
+    sets = written(docs.where("id is not null").mapInPandas(run, "id long, items array<long>")
+                   .join(wanted, "id", "left_semi").dropDuplicates(["id"]), "shingle-sets")
     common = F.size(F.array_intersect("items_a", "items_b"))
     return (
         pairs.join(sets.select(F.col("id").alias("a"), F.col("items").alias("items_a")), "a")
