@@ -1,6 +1,8 @@
 import hashlib
 
-from walletlens.llm.pages import extract_main_text
+import pytest
+
+from walletlens.llm.pages import extract_main_text, main_text
 from walletlens.llm.warc import page_records, read_archives, write_archives
 
 
@@ -17,6 +19,19 @@ def test_main_text_without_the_sites_boilerplate(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in got.values())
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='single-post has-sidebar'>{}</body>",
+    "<article class='post tag-social'>{}</article>",
+    "<main class='content no-banner'>{}</main>",
+    "<div class='layout has-sidebar'><article>{}</article></div>",
+    "<div class='content no-banner'>{}</div>",
+    "<article><div class='widget'><h1>Story</h1></div><div class='widget'><p>It was a long day at the mill</p></div></article>",
+])
+def test_names_of_what_holds_the_article_do_not_remove_it(page):
+    story = "<h1>Story</h1><p>It was a long day at the mill</p><div class='ad'>Buy</div>"
+    assert main_text(page.format(story)) == "Story\nIt was a long day at the mill"
+
+
 def test_archives_give_back_every_payload(spark, tmp_path):
     inner = "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:1>\r\nContent-Length: 5\r\n\r\nabcde\r\n\r\n"
     pages = {1: "é" * 60, 2: "é" * 60, 3: "short", 4: "short", 5: None, 6: "", 7: inner * 4, 8: inner + "WARC/1.1\r\n",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
@@ -21,11 +22,15 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
     tbody td tfoot th thead tr ul""".split())
 #: Elements whose end tag is often left out: an element of the same group ends them.
 SELF_ENDING = {tag: group for group in ({"p"}, {"li"}, {"dt", "dd"}, {"tr"}, {"td", "th"}) for tag in group}
-#: Elements and words in class names and ids that mark something other than the article.
+#: Elements that are the article or hold it. Their names, and those of elements around them, tell nothing about it.
+ARTICLE_HOLDERS = frozenset("html body main article".split())
+#: Elements that hold something other than the article, and words in class names and ids that hint at it. A word
+#: counts only where it marks less than ``LEAST_SHARE`` of the page's text: much text under it is the article.
 NOISE_TAGS = frozenset("aside button dialog footer form iframe menu nav object select svg".split())
 NOISE_NAMES = frozenset("""ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies
     consent disqus footer menu modal nav navbar navigation newsletter notice popup promo promotion related share
     sharing sidebar social sponsor sponsored subscribe widget""".split())
+LEAST_SHARE = 0.25
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 #: A branch less important than this is removed, if enough different pages of the site have it.
@@ -42,28 +47,43 @@ _NAMES = re.compile(r"""\b(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))
 
 
 @lru_cache(maxsize=1 << 14)
-def _branch(parent: int, tag: str, attributes: str) -> tuple[int, bool]:
-    """Identity of a branch of the style tree, and whether its name marks it as noise."""
+def _branch(parent: int, tag: str, attributes: str) -> tuple[int, frozenset[str]]:
+    """Identity of a branch of the style tree, and the words in its name that hint at noise."""
     names = sorted({w for found in _NAMES.findall(attributes) for w in re.findall("[a-z]+", "".join(found).lower())})
     key = blake2b(f"{parent}/{tag}.{'.'.join(names)}".encode(), digest_size=8).digest()
-    return int.from_bytes(key, "big", signed=True), tag in NOISE_TAGS or not NOISE_NAMES.isdisjoint(names)
+    return int.from_bytes(key, "big", signed=True), NOISE_NAMES.intersection(names)
 
 
 class _Node:
-    __slots__ = ("tag", "branch", "noise", "article", "style", "content")
+    __slots__ = ("tag", "branch", "noise", "article", "parent", "hints", "holds_article", "removed", "style", "content")
 
-    def __init__(self, tag: str, branch: int, noise: bool, article: bool):
+    def __init__(self, tag: str, branch: int, noise: bool, article: bool, parent: _Node | None, hints: frozenset[str]):
         self.tag, self.branch, self.noise, self.article = tag, branch, noise, article
+        self.parent, self.hints, self.holds_article, self.removed = parent, hints, False, False
         self.style = self.content = 0
 
 
-def read_page(page: str, removed: frozenset[int] = frozenset()) -> tuple[list[tuple[str, bool]], dict[int, tuple[int, int]]]:
-    """Text blocks of a page in order, and its part of the site's style tree.
+def _article_blocks(blocks: list[tuple[str, _Node]]) -> list[str]:
+    """Blocks of the article, or of the whole page if it marks none, without those that a name tells to be noise."""
+    if any(node.article for _, node in blocks):
+        blocks = [(text, node) for text, node in blocks if node.article]
+    marked = Counter()
+    for text, node in blocks:
+        for hint in node.hints:
+            marked[hint] += len(text)
+    least = LEAST_SHARE * sum(len(text) for text, _ in blocks)
+    noise = {hint for hint, size in marked.items() if size < least}
+    return [text for text, node in blocks if noise.isdisjoint(node.hints)]
 
-    A block comes with whether it lies in an article. Blocks in noise or in ``removed`` branches are left
-    out. The tree part maps each branch to checksums of its children's styles and of its text.
+
+def read_page(page: str, removed: frozenset[int] = frozenset()) -> tuple[list[str], dict[int, tuple[int, int]]]:
+    """Text blocks of a page's article in order, and its part of the site's style tree.
+
+    Blocks in noise or in ``removed`` branches are left out. The tree part maps each branch to checksums of
+    its children's styles and of its text.
     """
-    stack, blocks, tree, words = [_Node("", 0, False, False)], [], {}, []
+    stack, blocks, tree, words = [_Node("", 0, False, False, None, frozenset())], [], {}, []
+    nodes = []
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(words)).split()) if words else ""
@@ -71,7 +91,7 @@ def read_page(page: str, removed: frozenset[int] = frozenset()) -> tuple[list[tu
         if text:
             stack[-1].content = crc32(text.encode("utf-8", "replace"), stack[-1].content)
             if not stack[-1].noise:
-                blocks.append((text, stack[-1].article))
+                blocks.append((text, stack[-1]))
 
     def end_element() -> None:
         end_block()
@@ -100,21 +120,28 @@ def read_page(page: str, removed: frozenset[int] = frozenset()) -> tuple[list[tu
             if tag in VOID:
                 continue
             top = stack[-1]
-            branch, noise = _branch(top.branch, tag, token["attributes"])
-            noise |= tag == "header" and not top.article
+            branch, hints = _branch(top.branch, tag, token["attributes"])
+            noise = top.noise or tag in NOISE_TAGS or tag == "header" and not top.article
             top.style = crc32(branch.to_bytes(8, signed=True), top.style)
-            stack.append(_Node(tag, branch, top.noise or noise or branch in removed, top.article or tag in ("article", "main")))
+            stack.append(_Node(tag, branch, noise, top.article or tag in ("article", "main"), top, hints))
+            nodes.append(stack[-1])
+            if tag in ARTICLE_HOLDERS:
+                for node in reversed(stack):
+                    if node.holds_article:
+                        break
+                    node.holds_article = True
     while len(stack) > 1:
         end_element()
     end_block()
-    return blocks, tree
+    for node in nodes:
+        node.removed = node.parent.removed or node.branch in removed
+        node.hints = node.parent.hints if node.holds_article else node.parent.hints | node.hints
+    return _article_blocks([(text, node) for text, node in blocks if not node.removed]), tree
 
 
 def main_text(page: str | None, removed: frozenset[int] = frozenset()) -> str:
     """Blocks of the article, or of the whole page if it marks none, joined by line breaks."""
-    blocks, _ = read_page(page or "", removed)
-    marked = any(article for _, article in blocks)
-    return "\n".join(text for text, article in blocks if article or not marked)
+    return "\n".join(read_page(page or "", removed)[0])
 
 
 def _entropy(rows: DataFrame, value: str) -> DataFrame:
@@ -151,8 +178,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """Main text of every page of ``pages`` (``page_id``, ``url``, ``html``; other columns are ignored).
 
     Returns ``page_id``, ``url``, ``text`` and ``n_chars``. Null html gives an empty text. Pages without a url
-    share one site. Menus, forms and the like are known by their elements and names; other boilerplate by
-    its low importance in the site's style tree.
+    share one site. Menus, forms and the like are known by their elements, small parts also by their names;
+    other boilerplate by its low importance in the site's style tree.
     """
     pages = pages.select("page_id", "url", "html", F.coalesce(
         F.lower(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1)), F.lit("")).alias("host"))
