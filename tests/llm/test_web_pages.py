@@ -19,6 +19,16 @@ def test_main_text_without_the_sites_boilerplate(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in got.values())
 
 
+def test_an_article_under_many_addresses_is_no_boilerplate(spark):
+    page = ("<body><div class='top'><p>Welcome to us</p></div><p class='count'>Visit {0}</p>"
+            "<div class='text'><h1>{1}</h1><p>{1} was told at the old mill by the river</p></div></body>")
+    names = ["The flood" if k < 80 else f"Story {k}" for k in range(100)]
+    rows = [(k, f"https://site.example/{k}", page.format(k, name)) for k, name in enumerate(names)]
+    got = {r["page_id"]: r["text"] for r in extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {k: f"Visit {k}\n{name}\n{name} was told at the old mill by the river" for k, name in enumerate(names)}
+
+
 @pytest.mark.parametrize("page", [
     "<body class='single-post has-sidebar'>{}</body>",
     "<article class='post tag-social'>{}</article>",

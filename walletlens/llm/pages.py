@@ -33,9 +33,13 @@ NOISE_NAMES = frozenset("""ad ads advert advertisement banner breadcrumb breadcr
 LEAST_SHARE = 0.25
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
-#: A branch less important than this is removed, if enough different pages of the site have it.
+#: What a branch less important than this holds is removed where at least so many different pages of the site, and
+#: this share of those with the branch, hold the same.
 LEAST_IMPORTANCE = 0.25
 LEAST_PAGES = 10
+LEAST_ALIKE = 0.01
+#: Pages are the same if the longest blocks, which make up this share of their text, are.
+ARTICLE_SHARE = 2 / 3
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -79,8 +83,9 @@ def _article_blocks(blocks: list[tuple[str, _Node]]) -> list[str]:
 def read_page(page: str, removed: frozenset[int] = frozenset()) -> tuple[list[str], dict[int, tuple[int, int]]]:
     """Text blocks of a page's article in order, and its part of the site's style tree.
 
-    Blocks in noise or in ``removed`` branches are left out. The tree part maps each branch to checksums of
-    its children's styles and of its text.
+    Blocks in noise are left out, as are those in a branch that holds ``removed`` content: a branch's number
+    combined with its checksum of text by exclusive or. The tree part maps each branch to checksums of its
+    children's styles and of its text.
     """
     stack, blocks, tree, words = [_Node("", 0, False, False, None, frozenset())], [], {}, []
     nodes = []
@@ -134,7 +139,7 @@ def read_page(page: str, removed: frozenset[int] = frozenset()) -> tuple[list[st
         end_element()
     end_block()
     for node in nodes:
-        node.removed = node.parent.removed or node.branch in removed
+        node.removed = node.parent.removed or node.branch ^ tree[node.branch][1] in removed
         node.hints = node.parent.hints if node.holds_article else node.parent.hints | node.hints
     return _article_blocks([(text, node) for text, node in blocks if not node.removed]), tree
 
@@ -144,6 +149,16 @@ def main_text(page: str | None, removed: frozenset[int] = frozenset()) -> str:
     return "\n".join(read_page(page or "", removed)[0])
 
 
+def _article_key(blocks: list[str]) -> int:
+    """Checksum of the longest blocks, so that a changed advert or counter makes no new article."""
+    key, left = 0, ARTICLE_SHARE * sum(map(len, blocks))
+    for text in sorted(blocks, key=len, reverse=True):
+        if left <= 0:
+            break
+        key, left = crc32(text.encode("utf-8", "replace"), key), left - len(text)
+    return key
+
+
 def _entropy(rows: DataFrame, value: str) -> DataFrame:
     """How evenly the pages with a branch spread over different values, from 0 (all alike) to 1 (all different)."""
     counts = rows.groupBy("host", "branch", value).agg(F.count("*").alias("n"))
@@ -152,26 +167,32 @@ def _entropy(rows: DataFrame, value: str) -> DataFrame:
     return sums.select("host", "branch", "pages", F.when(F.col("pages") > 1, spread).otherwise(1.0).alias(value))
 
 
-def boilerplate_branches(pages: DataFrame) -> DataFrame:
-    """Branches of each ``host``'s merged style tree that are alike on most pages, as ``host``, ``removed``.
+def boilerplate(pages: DataFrame) -> DataFrame:
+    """What branches of each ``host``'s merged style tree hold alike on many pages, as ``host``, ``removed``.
 
     The importance of a branch is the mean entropy of its presentation (which elements it holds) and of its
-    content over the site's pages. Identical pages count once.
+    content over the site's pages. Pages with the same article count once, so an article that a site has
+    under many addresses is not taken for boilerplate.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(host, crc32(page.encode("utf-8", "replace")), branch, style, content)
-                    for host, page in zip(batch["host"], batch["html"])
-                    for branch, (style, content) in read_page(page)[1].items()]
+            rows = []
+            for host, page in zip(batch["host"], batch["html"]):
+                blocks, tree = read_page(page)
+                key = _article_key(blocks)
+                rows += [(host, key, branch, style, content) for branch, (style, content) in tree.items()]
             yield pd.DataFrame(rows, columns=["host", "page", "branch", "style", "content"])
 
     rows = written(pages.where("html is not null").select("host", "html").mapInPandas(
-        run, "host string, page long, branch long, style long, content long").distinct(), "style-tree")
+        run, "host string, page long, branch long, style long, content long").groupBy("host", "page", "branch").agg(
+        F.min(F.struct("style", "content")).alias("held")).select("host", "page", "branch", "held.*"), "style-tree")
     importance = (F.col("style") + F.col("content")) / 2
-    return _entropy(rows, "style").join(_entropy(rows, "content").drop("pages"), ["host", "branch"]).where(
-        (F.col("pages") >= LEAST_PAGES) & (importance < LEAST_IMPORTANCE)).groupBy("host").agg(
-        F.collect_list("branch").alias("removed"))
+    unimportant = _entropy(rows, "style").join(_entropy(rows, "content").drop("pages"), ["host", "branch"]).where(
+        (F.col("pages") >= LEAST_PAGES) & (importance < LEAST_IMPORTANCE)).select("host", "branch", "pages")
+    alike = rows.groupBy("host", "branch", "content").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES)
+    return alike.join(unimportant, ["host", "branch"]).where(F.col("n") >= LEAST_ALIKE * F.col("pages")).groupBy(
+        "host").agg(F.collect_list(F.col("branch").bitwiseXOR(F.col("content"))).alias("removed"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -183,7 +204,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     pages = pages.select("page_id", "url", "html", F.coalesce(
         F.lower(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1)), F.lit("")).alias("host"))
-    removed = written(boilerplate_branches(pages), "boilerplate")
+    removed = written(boilerplate(pages), "boilerplate")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
