@@ -23,6 +23,27 @@ def test_measures_match_plain_counting(text):
     assert text_measures(text.encode()) == plain_measures(text)
 
 
+SCHEMA = "doc_id long, text string, lang string, source string"
+
+
+def usual_text(k):
+    return " ".join(f"word{(k * 37 + j) % 900}" for j in range(80))
+
+
+def symbol_text(k):
+    """Made up for the test: words drowned in symbols."""
+    return " ".join(f"word{(k * 37 + j) % 900}###" for j in range(80))
+
+
+def test_a_source_full_of_junk_does_not_set_its_own_limit(spark):
+    rows = [(k, usual_text(k), "en", f"clean{k % 3}") for k in range(900)]
+    for source, junk in (("third", 100), ("most", 210)):
+        start = len(rows)
+        rows += [(start + k, symbol_text(k) if k < junk else usual_text(k), "en", source) for k in range(300)]
+    kept = {r["doc_id"] for r in quality_verdicts(spark.createDataFrame(rows, SCHEMA)).where("kept").collect()}
+    assert kept == {k for k, text, _, _ in rows if "#" not in text}
+
+
 def test_unusual_documents_of_a_source_are_dropped(spark):
     usual = [(k, " ".join(f"word{(k * 37 + j) % 900}" for j in range(80)), "en", "web") for k in range(300)]
     odd = [(900, " ".join(f"### {j} $$$ | {j * 7}" for j in range(40)), "en", "web"), (901, None, None, None),

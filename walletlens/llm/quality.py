@@ -17,8 +17,8 @@ MAX_REPEATED_PERCENT = 50
 SYMBOLS = b"#*$%&|<>"
 #: A sketch of fewer documents than this sets no limits of its own.
 MIN_SKETCH_DOCUMENTS = 200
-#: A ratio is out of line when it lies beyond the upper quartile by more than this many times the distance
-#: from the median to that quartile, and by more than the slack of its measure.
+#: A ratio is out of line when it lies above the median by more than this many times the distance from the lower
+#: quartile to the median, and by more than the slack of its measure. Junk has high ratios, so it hardly moves either.
 SPREADS = 8.0
 SLACK = {"word_length": 2.0, "symbol_ratio": 0.1, "duplicate_line_ratio": 0.45, "repeat_ratio": 0.45}
 
@@ -71,7 +71,8 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
     """Upper limit of each ratio for every ``lang`` and ``source`` among documents that pass the base rules.
 
     Each group's documents are summarised in one quantile sketch per ratio. Sketches of a language are
-    merged for sources too small for limits of their own; small languages get none (null).
+    merged for sources too small for limits of their own; small languages get none (null). A source's limit
+    exceeds that of its language by the slack at most, however much of the source is junk.
     """
     ratios = _ratios()
     by_source = measured.where("not base_failed").groupBy("lang", "source").agg(
@@ -80,14 +81,17 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
         F.sum("n").alias("lang_n"), *[F.kll_merge_agg_double(name).alias(f"lang_{name}") for name in ratios])
     both = by_source.join(by_lang, F.col("lang").eqNullSafe(F.col("l")))
 
-    def limit(name: str):
-        sketch = F.when(F.col("n") >= MIN_SKETCH_DOCUMENTS, F.col(name)).when(
-            F.col("lang_n") >= MIN_SKETCH_DOCUMENTS, F.col(f"lang_{name}"))
-        high = F.kll_sketch_get_quantile_double(sketch, F.lit(0.75))
+    def limit(name: str, sketch: str) -> F.Column:
         middle = F.kll_sketch_get_quantile_double(sketch, F.lit(0.5))
-        return (high + F.greatest(SPREADS * (high - middle), F.lit(SLACK[name]))).alias(f"max_{name}")
+        low = F.kll_sketch_get_quantile_double(sketch, F.lit(0.25))
+        return middle + F.greatest(SPREADS * (middle - low), F.lit(SLACK[name]))
 
-    return both.select("lang", "source", *[limit(name) for name in ratios])
+    def chosen(name: str) -> F.Column:
+        of_lang = limit(name, f"lang_{name}")
+        return F.when(F.col("n") >= MIN_SKETCH_DOCUMENTS, F.least(limit(name, name), of_lang + SLACK[name])).when(
+            F.col("lang_n") >= MIN_SKETCH_DOCUMENTS, of_lang).alias(f"max_{name}")
+
+    return both.select("lang", "source", *[chosen(name) for name in ratios])
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
