@@ -44,6 +44,15 @@ def test_a_source_full_of_junk_does_not_set_its_own_limit(spark):
     assert kept == {k for k, text, _, _ in rows if "#" not in text}
 
 
+def test_rare_languages_lose_their_junk_and_keep_long_words(spark):
+    rows = [(k, usual_text(k), "en", "web") for k in range(300)]
+    rows += [(300 + k, symbol_text(k), lang, "web") for k, lang in enumerate(["is", "is", "mt", None])]
+    rows += [(400 + k, usual_text(k), "is", "web") for k in range(5)]
+    rows += [(500 + k, usual_text(k).replace("word", "langesuperwort"), "fi", "web") for k in range(5)]
+    kept = {r["doc_id"] for r in quality_verdicts(spark.createDataFrame(rows, SCHEMA)).where("kept").collect()}
+    assert kept == {k for k, text, _, _ in rows if "#" not in text}
+
+
 def test_unusual_documents_of_a_source_are_dropped(spark):
     usual = [(k, " ".join(f"word{(k * 37 + j) % 900}" for j in range(80)), "en", "web") for k in range(300)]
     odd = [(900, " ".join(f"### {j} $$$ | {j * 7}" for j in range(40)), "en", "web"), (901, None, None, None),

@@ -15,7 +15,7 @@ from walletlens.llm.words import runs, words
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SYMBOLS = b"#*$%&|<>"
-#: A sketch of fewer documents than this sets no limits of its own.
+#: A source or language with fewer documents than this sets no limits of its own.
 MIN_SKETCH_DOCUMENTS = 200
 #: A ratio is out of line when it lies above the median by more than this many times the distance from the lower
 #: quartile to the median, and by more than the slack of its measure. Junk has high ratios, so it hardly moves either.
@@ -71,7 +71,8 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
     """Upper limit of each ratio for every ``lang`` and ``source`` among documents that pass the base rules.
 
     Each group's documents are summarised in one quantile sketch per ratio. Sketches of a language are
-    merged for sources too small for limits of their own; small languages get none (null). A source's limit
+    merged for sources too small for limits of their own, and those of all languages for small languages.
+    As languages differ in word length, a small one's own sketch may raise that limit. A source's limit
     exceeds that of its language by the slack at most, however much of the source is junk.
     """
     ratios = _ratios()
@@ -79,7 +80,8 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(ratio).alias(name) for name, ratio in ratios.items()])
     by_lang = by_source.groupBy(F.col("lang").alias("l")).agg(
         F.sum("n").alias("lang_n"), *[F.kll_merge_agg_double(name).alias(f"lang_{name}") for name in ratios])
-    both = by_source.join(by_lang, F.col("lang").eqNullSafe(F.col("l")))
+    overall = by_lang.agg(*[F.kll_merge_agg_double(f"lang_{name}").alias(f"all_{name}") for name in ratios])
+    both = by_source.join(by_lang, F.col("lang").eqNullSafe(F.col("l"))).crossJoin(F.broadcast(overall))
 
     def limit(name: str, sketch: str) -> F.Column:
         middle = F.kll_sketch_get_quantile_double(sketch, F.lit(0.5))
@@ -87,9 +89,11 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
         return middle + F.greatest(SPREADS * (middle - low), F.lit(SLACK[name]))
 
     def chosen(name: str) -> F.Column:
-        of_lang = limit(name, f"lang_{name}")
+        of_lang, of_all = limit(name, f"lang_{name}"), limit(name, f"all_{name}")
+        if name == "word_length":
+            of_all = F.greatest(of_all, of_lang)
         return F.when(F.col("n") >= MIN_SKETCH_DOCUMENTS, F.least(limit(name, name), of_lang + SLACK[name])).when(
-            F.col("lang_n") >= MIN_SKETCH_DOCUMENTS, of_lang).alias(f"max_{name}")
+            F.col("lang_n") >= MIN_SKETCH_DOCUMENTS, of_lang).otherwise(of_all).alias(f"max_{name}")
 
     return both.select("lang", "source", *[chosen(name) for name in ratios])
 
