@@ -33,6 +33,16 @@ def test_toxic_documents_and_their_sentence_are_found(spark):
         [i for i, (_, toxic) in fresh.items() if not toxic] + [900, 901])
 
 
+def test_only_words_that_speak_for_toxicity_reach_the_fit(spark, monkeypatch):
+    kind = type(spark.range(0))
+    frames, collect = [], kind.toPandas
+    monkeypatch.setattr(kind, "toPandas", lambda df: frames.append(collect(df)) or frames[-1])
+    long = [(i, f"{text}. " + " ".join(PLAIN * 40), toxic) for i, text, toxic in made_up_labels(400, 3)]
+    assert fit_toxicity(spark.createDataFrame(long, "doc_id long, text string, toxic int")).weights.any()
+    brought = sum(len(v) for frame in frames for name in frame for v in frame[name] if isinstance(v, (bytes, bytearray)))
+    assert 0 < brought < 100 * len(long)
+
+
 def test_toxicity_without_both_labels_scores_zero(spark):
     docs = spark.createDataFrame([(1, "some words", 0)], "doc_id long, text string, toxic int")
     assert fit_toxicity(docs) is None

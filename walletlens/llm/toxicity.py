@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletlens.llm.languages import LETTERS, is_held_out
+from walletlens.llm.staging import written
 from walletlens.llm.words import words
 
 BUCKET_BITS = 22
@@ -52,32 +53,50 @@ def noisy_or(scores: np.ndarray) -> float:
     return float(1 - np.exp(np.log1p(-np.minimum(scores, 1 - 1e-12)).sum()))
 
 
-def _evidence(buckets: np.ndarray, doc: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Features that clearly more toxic than clean documents contain."""
-    pairs = np.unique(np.repeat(doc, buckets.shape[1]).astype(np.int64) << BUCKET_BITS | buckets.ravel())
-    marked = toxic[pairs >> BUCKET_BITS]
-    feature = pairs & ((1 << BUCKET_BITS) - 1)
-    bad = np.bincount(feature[marked], minlength=1 << BUCKET_BITS)
-    good = np.bincount(feature[~marked], minlength=1 << BUCKET_BITS)
-    share = (bad + good) / len(toxic)
-    error = np.sqrt(share * (1 - share) * (1 / toxic.sum() + 1 / (~toxic).sum())) + 1e-12
-    return np.flatnonzero((bad / toxic.sum() - good / (~toxic).sum()) / error >= EVIDENCE)
+def _evidence(sample: DataFrame, toxic: int, clean: int) -> np.ndarray:
+    """Features that clearly more of the ``toxic`` than of the ``clean`` documents of ``sample`` contain, in order."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        documents = np.zeros((2, 1 << BUCKET_BITS), np.int32)
+        for batch in batches:
+            for text, marked in zip(batch["text"], batch["toxic"]):
+                documents[int(marked), np.unique(sentence_features(text)[0])] += 1
+        features = np.flatnonzero(documents.any(axis=0))
+        yield pd.DataFrame({"feature": features, "bad": documents[1, features], "good": documents[0, features]})
+
+    counts = sample.mapInPandas(run, "feature int, bad long, good long").groupBy("feature").agg(
+        F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+    share = (F.col("bad") + F.col("good")) / (toxic + clean)
+    error = F.sqrt(share * (1 - share) * (1 / toxic + 1 / clean)) + 1e-12
+    found = counts.where((F.col("bad") / toxic - F.col("good") / clean) / error >= EVIDENCE).select("feature")
+    return np.sort(found.toPandas()["feature"].to_numpy(np.int32))
+
+
+def _hits(sample: DataFrame, features: np.ndarray) -> pd.DataFrame:
+    """Where the documents of ``sample`` contain ``features``: positions in that list, and the sentence of each."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for text in batch["text"]:
+                buckets, sentence, _ = sentence_features(text)
+                word, kind = np.nonzero(np.isin(buckets, features))
+                place = np.searchsorted(features, buckets[word, kind])
+                found.append((place.astype(np.int32).tobytes(), sentence[word].astype(np.int32).tobytes()))
+            yield pd.DataFrame(found, columns=["feature", "sentence"], index=batch.index).assign(toxic=batch["toxic"])
+
+    return sample.mapInPandas(run, "feature binary, sentence binary, toxic boolean").toPandas()
 
 
-def fit_noisy_or(buckets: np.ndarray, sentence: np.ndarray, doc_of_sentence: np.ndarray, toxic: np.ndarray,
+def fit_noisy_or(features: np.ndarray, feature: np.ndarray, sentence: np.ndarray, doc: np.ndarray, toxic: np.ndarray,
                  passes: int = 300, rate: float = 0.2, decay: float = 1e-4) -> ToxicityModel:
     """Fit sentence weights so that the noisy-or of a document's sentences matches its label.
 
-    ``buckets`` has the features of each word and ``sentence`` the sentence of each word, over all
-    documents. Only features that stand out in toxic documents get a weight, which stays positive.
+    ``feature``, ``sentence`` and ``doc`` tell for each hit which of ``features`` it is and where it stands;
+    sentences are numbered within their document. Weights stay positive.
     """
-    features = _evidence(buckets, doc_of_sentence[sentence], toxic)
-    number = np.full(1 << BUCKET_BITS, -1, np.int32)
-    number[features] = np.arange(len(features))
-    word, kind = np.nonzero(number[buckets] >= 0)
-    feature = number[buckets[word, kind]]
-    known, place = np.unique(sentence[word], return_inverse=True)
-    doc = doc_of_sentence[known]
+    known, place = np.unique(doc.astype(np.int64) << 32 | sentence, return_inverse=True)
+    doc = known >> 32
     weight = np.full(len(toxic), 1 / len(toxic))
     params = np.append(np.ones(len(features)), -2.0)
     mean, square = np.zeros_like(params), np.zeros_like(params)
@@ -102,36 +121,28 @@ def fit_noisy_or(buckets: np.ndarray, sentence: np.ndarray, doc_of_sentence: np.
 def fit_toxicity(labelled: DataFrame, sample_rows: int = 4000) -> ToxicityModel | None:
     """Learn from rows with ``doc_id``, ``text`` and ``toxic`` (0 or 1), or return None without both labels.
 
-    About ``sample_rows`` documents are used, up to half of them toxic, chosen by a hash of the id.
+    About ``sample_rows`` documents are used, up to half of them toxic, chosen by a hash of the id. Their words
+    are counted where the texts are; only those that speak for toxicity are brought together for the fit.
     """
     labelled = labelled.where("toxic is not null and text is not null and doc_id is not null")
     counts = {r["toxic"]: r["count"] for r in labelled.groupBy((F.col("toxic") == 1).alias("toxic")).count().collect()}
     if len(counts) < 2:
         return None
     positive = min(counts[True], sample_rows // 2)
-    rate = F.when(F.col("toxic") == 1, positive / counts[True]).otherwise((sample_rows - positive) / counts[False])
+    toxic_rate, clean_rate = positive / counts[True], (sample_rows - positive) / counts[False]
+    rate = F.when(F.col("toxic") == 1, toxic_rate).otherwise(clean_rate)
     draw = F.pmod(F.xxhash64("doc_id", F.lit("toxicity sample")), F.lit(1_000_003)) / 1_000_003
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [sentence_features(t) for t in batch["text"]]
-            yield pd.DataFrame({
-                "toxic": batch["toxic"], "buckets": [b.tobytes() for b, _, _ in found],
-                "sentence": [s.astype(np.int32).tobytes() for _, s, _ in found],
-            })
-
-    rows = (labelled.where(draw < rate)
-            .select((F.col("toxic") == 1).alias("toxic"), F.col("text").cast("binary").alias("text"))
-            .mapInPandas(run, "toxic boolean, buckets binary, sentence binary").toPandas())
-    buckets = [np.frombuffer(b, np.int32).reshape(-1, len(PREFIX_BYTES) + 1) for b in rows["buckets"]]
-    sentence = [np.frombuffer(s, np.int32) for s in rows["sentence"]]
-    toxic = rows["toxic"].to_numpy(bool)
-    sizes = np.array([s[-1] + 1 if len(s) else 0 for s in sentence], np.int64)
-    if not sizes.sum() or toxic.all() or not toxic.any():
+    # The first condition needs only the id, so it turns texts away before they are joined with their labels.
+    sample = written(labelled.where(draw < max(toxic_rate, clean_rate)).where(draw < rate).select(
+        (F.col("toxic") == 1).alias("toxic"), F.col("text").cast("binary").alias("text")), "toxicity-sample")
+    drawn = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    if len(drawn) < 2:
         return None
-    starts = np.cumsum(sizes) - sizes
-    return fit_noisy_or(np.concatenate(buckets), np.concatenate([s + at for s, at in zip(sentence, starts)]),
-                        np.repeat(np.arange(len(sizes)), sizes), toxic)
+    features = _evidence(sample, drawn[True], drawn[False])
+    rows = _hits(sample, features)
+    feature, sentence = ([np.frombuffer(b, np.int32) for b in rows[name]] for name in ("feature", "sentence"))
+    doc = np.repeat(np.arange(len(rows)), [len(f) for f in feature])
+    return fit_noisy_or(features, np.concatenate(feature), np.concatenate(sentence), doc, rows["toxic"].to_numpy(bool))
 
 
 def score_text(text: bytes | None, model: ToxicityModel | None) -> tuple[float, np.ndarray, np.ndarray]:
