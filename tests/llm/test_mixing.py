@@ -39,6 +39,16 @@ def test_sources_reach_their_targets(spark):
         assert abs(by_source[source] - want[source]) <= 1
 
 
+def test_small_tables_reach_their_targets(spark):
+    for rows, want in (([(1, "one two three four five six seven", "a")], {"a": 7}),
+                       ([(1, "a b c d e f g", "x"), (2, "a b c d e", "y")], {"x": 9, "y": 3}),
+                       ([(1, "word", None), (1, "word", None), (2, "", "a")], {None: 2}), ([(1, None, "a")], {})):
+        _, pieces = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+        docs = mixed_texts(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+        assert {r["source"]: r["n"] for r in docs.groupBy("source").agg(F.sum("n_words").alias("n")).collect()} == want
+        assert (pieces.agg(F.sum("n_words")).first()[0] or 0) == sum(want.values())
+
+
 def test_mix_repeats_itself_and_holds_the_texts_words(spark):
     rows = [(k, f"a{k} b{k}\n c{k} " * (k + 1), "xy"[k % 2]) for k in range(40)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")

@@ -100,7 +100,7 @@ def mix_sources(docs: DataFrame, keep: tuple[str, ...] = (), block_words: int =
         F.xxhash64(F.lit(seed), "doc_id").alias("draw"), *keep), "sizes")
     targets = written(source_targets(counted), "targets")
     words = targets.agg(F.sum("source_size")).first()[0] or 0
-    slots = 1 << max(0, (words // block_words)).bit_length()
+    slots = 1 << max(1, words // block_words).bit_length()
     plan = schedule(targets, slots)
     shares = plan.groupBy("number").agg(F.count("*").alias("slots"))
     sources = written(targets.join(shares, "number", "left").withColumn("taken", F.round("target").cast("long"))
