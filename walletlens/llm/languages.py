@@ -80,14 +80,14 @@ def fit_bits(profiles: np.ndarray, labels: np.ndarray, languages: list[str], pas
     return LanguageModel(languages, code, weights[:-1], weights[-1], trust)
 
 
-def fit_languages(labelled: DataFrame, sample_rows: int = 4000, max_languages: int = 500) -> LanguageModel | None:
+def fit_languages(labelled: DataFrame, sample_rows: int = 4000) -> LanguageModel | None:
     """Learn from rows with ``doc_id``, ``text`` and ``lang``, or return None if none has a language.
 
-    The fit uses about ``sample_rows`` rows, shared out evenly over the ``max_languages`` most frequent
-    languages and chosen by a hash of the id.
+    The fit uses about ``sample_rows`` rows, shared out evenly over all languages, and about 8 of each
+    language at least. Rows are chosen by a hash of the id.
     """
     labelled = labelled.where("lang is not null and text is not null and doc_id is not null")
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
+    counts = labelled.groupBy("lang").count().collect()
     if not counts:
         return None
     each = max(8, sample_rows // len(counts))
