@@ -4,7 +4,9 @@ from collections import Counter
 from hypothesis import given
 from hypothesis import strategies as st
 
-from walletlens.llm.quality import quality_verdicts, text_measures
+from pyspark.sql import functions as F
+
+from walletlens.llm.quality import adaptive_limits, measure, quality_verdicts, text_measures
 
 WORDS = r"[^\x20\x09-\x0D]+"
 
@@ -53,6 +55,18 @@ def test_rare_languages_lose_their_junk_and_keep_long_words(spark):
     assert kept == {k for k, text, _, _ in rows if "#" not in text}
 
 
+def test_one_more_document_does_not_switch_the_limits(spark):
+    """A source with a tenth of a symbol a word more than its language keeps its documents whatever its size."""
+    def judged(count):
+        rows = [(k, usual_text(k), "en", "web") for k in range(600)]
+        rows += [(1000 + k, " ".join(usual_text(k).split()[:70]) + " #" * 9, "en", "tags") for k in range(count)]
+        measured = measure(spark.createDataFrame(rows, SCHEMA)).withColumn("base_failed", F.lit(False))
+        return adaptive_limits(measured).where("source = 'tags'").first()["max_symbol_ratio"]
+
+    limits = [judged(count) for count in (190, 199, 200, 210)]
+    assert max(limits) - min(limits) < 0.01
+
+
 def test_unusual_documents_of_a_source_are_dropped(spark):
     usual = [(k, " ".join(f"word{(k * 37 + j) % 900}" for j in range(80)), "en", "web") for k in range(300)]
     odd = [(900, " ".join(f"### {j} $$$ | {j * 7}" for j in range(40)), "en", "web"), (901, None, None, None),

@@ -15,8 +15,9 @@ from walletlens.llm.words import runs, words
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SYMBOLS = b"#*$%&|<>"
-#: A source or language with fewer documents than this sets no limits of its own.
-MIN_SKETCH_DOCUMENTS = 200
+#: A source with this many documents sets its limits as much by itself as by its language, and a language as much as
+#: by all languages. With more documents its own sketch counts for more.
+PRIOR_DOCUMENTS = 200
 #: A ratio is out of line when it lies above the median by more than this many times the distance from the lower
 #: quartile to the median, and by more than the slack of its measure. Junk has high ratios, so it hardly moves either.
 SPREADS = 8.0
@@ -70,8 +71,9 @@ def _ratios() -> dict[str, F.Column]:
 def adaptive_limits(measured: DataFrame) -> DataFrame:
     """Upper limit of each ratio for every ``lang`` and ``source`` among documents that pass the base rules.
 
-    Each group's documents are summarised in one quantile sketch per ratio. Sketches of a language are
-    merged for sources too small for limits of their own, and those of all languages for small languages.
+    Each group's documents are summarised in one quantile sketch per ratio, and the sketches are merged for
+    each language and for all languages. A language's limit lies between its own and that of all languages,
+    and a source's between its own and its language's, the nearer to its own the more documents it has.
     As languages differ in word length, a small one's own sketch may raise that limit. A source's limit
     exceeds that of its language by the slack at most, however much of the source is junk.
     """
@@ -88,12 +90,15 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
         low = F.kll_sketch_get_quantile_double(sketch, F.lit(0.25))
         return middle + F.greatest(SPREADS * (middle - low), F.lit(SLACK[name]))
 
+    def blend(own: F.Column, wider: F.Column, count: str) -> F.Column:
+        return wider + (own - wider) * F.col(count) / (F.col(count) + PRIOR_DOCUMENTS)
+
     def chosen(name: str) -> F.Column:
         of_lang, of_all = limit(name, f"lang_{name}"), limit(name, f"all_{name}")
         if name == "word_length":
             of_all = F.greatest(of_all, of_lang)
-        return F.when(F.col("n") >= MIN_SKETCH_DOCUMENTS, F.least(limit(name, name), of_lang + SLACK[name])).when(
-            F.col("lang_n") >= MIN_SKETCH_DOCUMENTS, of_lang).otherwise(of_all).alias(f"max_{name}")
+        of_lang = blend(of_lang, of_all, "lang_n")
+        return blend(F.least(limit(name, name), of_lang + SLACK[name]), of_lang, "n").alias(f"max_{name}")
 
     return both.select("lang", "source", *[chosen(name) for name in ratios])
 
