@@ -6,8 +6,10 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from walletlens.llm.staging import written
+from walletlens.sources.store import TableStore
 
 
 class Rule(NamedTuple):
@@ -41,32 +43,22 @@ MORE_RULES = [
 ]
 RULES = BASE_RULES + MORE_RULES
 _FINDING = "struct<start: int, rank: int, kind: string, end: int>"
+_MATCHES = "array<struct<rule: string, place: int, gap: int, size: int, counted: int>>"
 
 
-def find_spans(text: Column, rule: Rule, rank: int) -> Column:
-    """Leftmost non-overlapping matches of ``rule`` with code point offsets, the end exclusive.
+def find_matches(text: Column, rule: Rule) -> Column:
+    """All leftmost non-overlapping matches of ``rule``: their place in order, size, and the gap before each.
 
     Each repetition of the pattern takes in the gap before the match, so the lengths of gaps and matches
     add up to the offsets.
     """
     pattern = F.lit(rf"\G((?s:.*?))({rule.pattern})")
-    parts = F.arrays_zip(
-        F.transform(F.regexp_extract_all(text, pattern, F.lit(1)), F.length).alias("gap"),
-        F.transform(F.regexp_extract_all(text, pattern, F.lit(2)), F.length).alias("size"),
-        F.transform(F.regexp_extract_all(text, pattern, F.lit(2 + rule.group)), F.length).alias("counted"),
-    )
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_FINDING}>").alias("found"))
-
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + part["gap"]
-        end = start + part["size"]
-        finding = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"),
-                           end.alias("end")).cast(_FINDING)
-        found = F.when(part["counted"] >= rule.least, F.array_append(state["found"], finding)).otherwise(state["found"])
-        return F.struct(end.alias("at"), found.alias("found"))
-
-    return F.when(text.rlike(rule.hint), F.aggregate(parts, begin, step, lambda state: state["found"])).otherwise(
-        F.array().cast(f"array<{_FINDING}>"))
+    lengths = [F.transform(F.regexp_extract_all(text, pattern, F.lit(group)), F.length) for group in (1, 2, 2 + rule.group)]
+    parts = F.arrays_zip(*[part.alias(name) for part, name in zip(lengths, ("gap", "size", "counted"))])
+    found = F.transform(parts, lambda part, place: F.struct(
+        F.lit(rule.id).alias("rule"), place.alias("place"), part["gap"].alias("gap"), part["size"].alias("size"),
+        part["counted"].alias("counted")))
+    return F.when(text.rlike(rule.hint), found).otherwise(F.array()).cast(_MATCHES)
 
 
 def blob_id(content: Column) -> Column:
@@ -89,29 +81,38 @@ def scan_new(contents: DataFrame, ledger: DataFrame | None = None, rules: list[R
         seen = ledger.groupBy("blob").agg(F.array_distinct(F.flatten(F.collect_list("rules"))).alias("seen"))
         blobs = blobs.join(seen, "blob", "left").withColumn("seen", F.coalesce("seen", F.array().cast("array<string>")))
     due = F.array_except(F.array(*[F.lit(rule.id) for rule in rules]), F.col("seen"))
-    found = [F.when(~F.array_contains("seen", rule.id), find_spans(F.col("content"), rule, rank))
-             .otherwise(F.array().cast(f"array<{_FINDING}>")) for rank, rule in enumerate(rules)]
-    return blobs.where(F.size(due) > 0).select("blob", due.alias("rules"), F.concat(*found).alias("findings"))
+    found = [F.when(~F.array_contains("seen", rule.id), find_matches(F.col("content"), rule)).otherwise(
+        F.array().cast(_MATCHES)) for rule in rules]
+    matches = blobs.where(F.size(due) > 0).select("blob", due.alias("rules"), F.inline_outer(F.concat(*found)))
+    upto = Window.partitionBy("blob", "rule").orderBy("place")
+    least = F.element_at(F.create_map(*[F.lit(v) for rule in rules for v in (rule.id, rule.least)]), F.col("rule"))
+    finding = F.struct("rule", (F.col("end") - F.col("size")).cast("int").alias("start"), F.col("end").cast("int").alias("end"))
+    return matches.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(upto)).groupBy("blob", "rules").agg(
+        F.collect_list(F.when(F.col("counted") >= least, finding)).alias("findings"))
 
 
 def secrets_by_path(versions: DataFrame, ledger: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
     """Findings of the current ``rules`` for every row of ``versions``, found by the blob of its ``content``.
 
-    Adds ``findings``, sorted by start and then by the order of ``rules``, and empty where there are none.
+    Adds ``findings``, sorted by start and then by the order of ``rules``, and empty where there are none. What
+    other versions of a rule found is left out. A column of that name in ``versions`` is replaced.
     """
-    current = F.array(*[F.lit(rule.id) for rule in rules])
-    hits = (ledger.where((F.size("findings") > 0) & F.arrays_overlap("rules", current))
-            .select("blob", F.explode("findings").alias("f")).distinct()
+    versions = versions.drop("findings")
+    rank = F.array_position(F.array(*[F.lit(rule.id) for rule in rules]), F.col("f.rule")).cast("int") - 1
+    kind = F.substring_index("f.rule", "@", 1)
+    hits = (ledger.where(F.size("findings") > 0).select("blob", F.explode("findings").alias("f")).where(rank >= 0)
+            .select("blob", F.struct(F.col("f.start").alias("start"), rank.alias("rank"), kind.alias("kind"),
+                                     F.col("f.end").alias("end")).cast(_FINDING).alias("f")).distinct()
             .groupBy("blob").agg(F.array_sort(F.collect_list("f")).alias("findings")))
-    return versions.withColumn("blob", blob_id(F.col("content"))).join(hits, "blob", "left").withColumn(
-        "findings", F.coalesce("findings", F.array().cast(f"array<{_FINDING}>")))
+    return versions.join(hits, blob_id(versions["content"]) == hits["blob"], "left").select(
+        versions["*"], F.coalesce(hits["findings"], F.array().cast(f"array<{_FINDING}>")).alias("findings"))
 
 
 def scan(versions: DataFrame, ledger_path: str | None = None, rules: list[Rule] = RULES) -> DataFrame:
     """Secrets of every row of ``versions``, found by content.
 
     ``ledger_path`` names a Parquet folder that remembers scans between runs; new rows are appended to it.
-    Without one, everything is scanned.
+    It may serve any number of tables, as contents are known by their hash. Without one, everything is scanned.
     """
     spark, content = versions.sparkSession, versions.select("content")
     if ledger_path is None:
@@ -122,6 +123,11 @@ def scan(versions: DataFrame, ledger_path: str | None = None, rules: list[Rule]
     return secrets_by_path(versions, spark.read.parquet(ledger_path), rules)
 
 
+def shared_ledger(spark: SparkSession) -> str:
+    """The ledger that all runs on this cluster's shared folder keep together."""
+    return TableStore(spark).table_path("secret_ledger")
+
+
 def describe(findings: Column) -> Column:
     """Findings as ``kind:start:end``, comma-joined."""
     return F.concat_ws(",", F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])))
@@ -145,9 +151,9 @@ def redact(text: Column, findings: Column, mark: str = "[SECRET]") -> Column:
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
-    """Counts, digest and spans of the secrets in every document."""
+    """Counts, digest and spans of the secrets in every document. Contents that an earlier run scanned are not read again."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", F.col("text").alias("content"))
     of = lambda kind: F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("long").alias(f"n_{kind}")
     base = F.filter("findings", lambda f: f["rank"] < len(BASE_RULES))
-    return scan(docs).select("doc_id", *[of(rule.kind) for rule in BASE_RULES],
+    return scan(docs, shared_ledger(spark)).select("doc_id", *[of(rule.kind) for rule in BASE_RULES],
                              F.sha2(describe(base), 256).alias("base_sha256"), describe(F.col("findings")).alias("spans"))
