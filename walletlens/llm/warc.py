@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -9,16 +11,19 @@ from pyspark.sql.window import Window
 from walletlens.llm.staging import written
 from walletlens.sources.store import TableStore
 
-MAGIC = "WARC/1.1\r\n"
+#: Start of every record, whichever version of the format it has.
+MAGIC = "WARC/1."
 RECORD_END = "\r\n\r\n"
 #: Smaller payloads are stored again rather than referred to.
 LEAST_REVISIT_BYTES = 100
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def write_archives(pages: DataFrame, path: str) -> None:
+def write_archives(pages: DataFrame, path: str, fetched: datetime | None = None) -> None:
     """Write ``page_id``, ``url`` and ``html`` as WARC records, one gzip archive per task.
 
+    ``fetched`` dates all records, by default now.
+
     Payloads are the html in UTF-8, empty for null. Of pages with equal payloads of at least 100 bytes, the
     one with the smallest id has the payload and the others refer to it. A page without an id is always
     written whole.
@@ -34,11 +39,13 @@ def write_archives(pages: DataFrame, path: str) -> None:
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
                     size.cast("string"), F.lit(RECORD_END))
     block = F.concat(http, F.when(revisit, F.lit("")).otherwise(F.col("html")))
+    date = (fetched or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     line = lambda name, value: F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit(""))
     urn = lambda column: F.concat(F.lit("<urn:page:"), F.col(column).cast("string"), F.lit(">"))
     header = F.concat(
-        F.lit(MAGIC), line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        line("WARC-Record-ID", urn("page_id")), line("WARC-Refers-To", urn("refers_to")),
+        F.lit(f"{MAGIC}1\r\n"), line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
+        line("WARC-Record-ID", F.coalesce(urn("page_id"), F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">")))),
+        line("WARC-Date", F.lit(date)), line("WARC-Refers-To", urn("refers_to")),
         line("WARC-Profile", F.when(revisit, _REVISIT_PROFILE)),
         line("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]+", " ")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), digest)),
@@ -49,7 +56,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
 
 
 def _field(header: Column, name: str, pattern: str = r"[^\r]*") -> Column:
-    found = F.regexp_extract(header, rf"(?:^|\n){name}: ({pattern})(?:\r|$)", 1)
+    found = F.regexp_extract(header, rf"(?i)(?:^|\n){name}:[ \t]*({pattern})(?:\r|$)", 1)
     return F.when(found != "", found)
 
 
