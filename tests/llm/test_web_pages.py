@@ -1,4 +1,7 @@
+import gzip
 import hashlib
+import time
+from datetime import datetime, timezone
 
 import pytest
 
@@ -35,6 +38,7 @@ def test_an_article_under_many_addresses_is_no_boilerplate(spark):
     "<main class='content no-banner'>{}</main>",
     "<div class='layout has-sidebar'><article>{}</article></div>",
     "<div class='content no-banner'>{}</div>",
+    "<div class='sidebar-layout'><div class='share-price'>{}</div></div>",
     "<article><div class='widget'><h1>Story</h1></div><div class='widget'><p>It was a long day at the mill</p></div></article>",
 ])
 def test_names_of_what_holds_the_article_do_not_remove_it(page):
@@ -42,6 +46,42 @@ def test_names_of_what_holds_the_article_do_not_remove_it(page):
     assert main_text(page.format(story)) == "Story\nIt was a long day at the mill"
 
 
+def test_comments_menus_and_sidebars_of_any_size_go():
+    story = "<div class='text'><h1>Story</h1><p>It was a long day</p><p class='related-work'>Others say so too</p></div>"
+    for name in ("comment-list", "site-menu", "sidebar", "left sidebar-box"):
+        more = "".join(f"<p>Number {k} has much to say about that</p>" for k in range(50))
+        for page in (f"{story}<div class='{name}'>{more}</div>", f"<section id='{name}'>{more}</section>{story}"):
+            assert main_text(page) == "Story\nIt was a long day\nOthers say so too"
+
+
+def test_unclosed_elements_and_stray_end_tags_take_time_in_proportion():
+    def seconds(n):
+        start = time.process_time()
+        assert main_text("<div>a" * n + "</section>" * n).count("a") == n
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(40_000) < 60 * max(seconds(2_000), 0.002)
+
+
+def test_records_of_other_archives(spark, tmp_path):
+    record = "WARC/1.0\r\nwarc-type: response\r\nWARC-Record-ID: <urn:page:{0}>\r\nContent-Length:{1}\r\n\r\nHTTP/1.1 200 OK\r\n\r\n{2}\r\n\r\n"
+    bodies = ["one", "a WARC/1.0 and a WARC/1.1 record", ""]
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress("".join(
+        record.format(k, 19 + len(body), body) for k, body in enumerate(bodies)).encode()))
+    assert sorted(r["payload"] for r in read_archives(spark, str(tmp_path / "a.warc.gz")).collect()) == sorted(bodies)
+
+
+def test_every_record_has_the_mandatory_fields(spark, tmp_path):
+    path = str(tmp_path / "archives")
+    pages = spark.createDataFrame([(1, "http://a", "x" * 200), (2, None, "x" * 200), (None, None, None)], "page_id long, url string, html string")
+    write_archives(pages, path, datetime(2026, 3, 1, 12, tzinfo=timezone.utc))
+    headers = [r["header"] for r in read_archives(spark, path).collect()]
+    assert len(headers) == 3
+    for name in ("WARC-Type: re", "WARC-Record-ID: <urn:", "WARC-Date: 2026-03-01T12:00:00Z", "Content-Length: "):
+        assert all(name in header for header in headers)
+
+
 def test_archives_give_back_every_payload(spark, tmp_path):
     inner = "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:1>\r\nContent-Length: 5\r\n\r\nabcde\r\n\r\n"
     pages = {1: "é" * 60, 2: "é" * 60, 3: "short", 4: "short", 5: None, 6: "", 7: inner * 4, 8: inner + "WARC/1.1\r\n",

@@ -24,13 +24,14 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
 SELF_ENDING = {tag: group for group in ({"p"}, {"li"}, {"dt", "dd"}, {"tr"}, {"td", "th"}) for tag in group}
 #: Elements that are the article or hold it. Their names, and those of elements around them, tell nothing about it.
 ARTICLE_HOLDERS = frozenset("html body main article".split())
-#: Elements that hold something other than the article, and words in class names and ids that hint at it. A word
-#: counts only where it marks less than ``LEAST_SHARE`` of the page's text: much text under it is the article.
+#: Elements that hold something other than the article, and words that say so in class names and ids. A name counts if
+#: all its words are of these or tell only about the layout: "comment-list" does, "no-comments" and "share-price" don't.
 NOISE_TAGS = frozenset("aside button dialog footer form iframe menu nav object select svg".split())
 NOISE_NAMES = frozenset("""ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies
     consent disqus footer menu modal nav navbar navigation newsletter notice popup promo promotion related share
-    sharing sidebar social sponsor sponsored subscribe widget""".split())
-LEAST_SHARE = 0.25
+    sharing sidebar social sponsor sponsored subscribe""".split())
+LAYOUT_NAMES = frozenset("""area bar block body bottom box button buttons container content group header inner item items
+    left links list main outer page panel posts primary right secondary section site thread top wrap wrapper""".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 #: What a branch less important than this holds is removed where at least so many different pages of the site, and
@@ -51,35 +52,23 @@ _NAMES = re.compile(r"""\b(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))
 
 
 @lru_cache(maxsize=1 << 14)
-def _branch(parent: int, tag: str, attributes: str) -> tuple[int, frozenset[str]]:
-    """Identity of a branch of the style tree, and the words in its name that hint at noise."""
-    names = sorted({w for found in _NAMES.findall(attributes) for w in re.findall("[a-z]+", "".join(found).lower())})
-    key = blake2b(f"{parent}/{tag}.{'.'.join(names)}".encode(), digest_size=8).digest()
-    return int.from_bytes(key, "big", signed=True), NOISE_NAMES.intersection(names)
+def _branch(parent: int, tag: str, attributes: str) -> tuple[int, bool]:
+    """Identity of a branch of the style tree, and whether its name says that it is noise."""
+    names = [set(re.findall("[a-z]+", name)) for found in _NAMES.findall(attributes) for name in "".join(found).lower().split()]
+    key = blake2b(f"{parent}/{tag}.{'.'.join(sorted(set().union(*names)))}".encode(), digest_size=8).digest()
+    return int.from_bytes(key, "big", signed=True), any(
+        name & NOISE_NAMES and name <= NOISE_NAMES | LAYOUT_NAMES for name in names)
 
 
 class _Node:
-    __slots__ = ("tag", "branch", "noise", "article", "parent", "hints", "holds_article", "removed", "style", "content")
+    __slots__ = ("tag", "branch", "noise", "article", "parent", "named", "holds_article", "removed", "style", "content")
 
-    def __init__(self, tag: str, branch: int, noise: bool, article: bool, parent: _Node | None, hints: frozenset[str]):
+    def __init__(self, tag: str, branch: int, noise: bool, article: bool, parent: _Node | None, named: bool):
         self.tag, self.branch, self.noise, self.article = tag, branch, noise, article
-        self.parent, self.hints, self.holds_article, self.removed = parent, hints, False, False
+        self.parent, self.named, self.holds_article, self.removed = parent, named, False, False
         self.style = self.content = 0
 
 
-def _article_blocks(blocks: list[tuple[str, _Node]]) -> list[str]:
-    """Blocks of the article, or of the whole page if it marks none, without those that a name tells to be noise."""
-    if any(node.article for _, node in blocks):
-        blocks = [(text, node) for text, node in blocks if node.article]
-    marked = Counter()
-    for text, node in blocks:
-        for hint in node.hints:
-            marked[hint] += len(text)
-    least = LEAST_SHARE * sum(len(text) for text, _ in blocks)
-    noise = {hint for hint, size in marked.items() if size < least}
-    return [text for text, node in blocks if noise.isdisjoint(node.hints)]
-
-
 def read_page(page: str, removed: frozenset[int] = frozenset()) -> tuple[list[str], dict[int, tuple[int, int]]]:
     """Text blocks of a page's article in order, and its part of the site's style tree.
 
@@ -87,8 +76,8 @@ def read_page(page: str, removed: frozenset[int] = frozenset()) -> tuple[list[st
     combined with its checksum of text by exclusive or. The tree part maps each branch to checksums of its
     children's styles and of its text.
     """
-    stack, blocks, tree, words = [_Node("", 0, False, False, None, frozenset())], [], {}, []
-    nodes = []
+    stack, blocks, tree, words = [_Node("", 0, False, False, None, False)], [], {}, []
+    nodes, open_tags = [], Counter()
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(words)).split()) if words else ""
@@ -101,6 +90,7 @@ def read_page(page: str, removed: frozenset[int] = frozenset()) -> tuple[list[st
     def end_element() -> None:
         end_block()
         node = stack.pop()
+        open_tags[node.tag] -= 1
         style, content = tree.get(node.branch, (0, 0))
         tree[node.branch] = (style ^ node.style, crc32(node.content.to_bytes(4), content))
         stack[-1].content = crc32(node.content.to_bytes(4), stack[-1].content)
@@ -115,8 +105,8 @@ def read_page(page: str, removed: frozenset[int] = frozenset()) -> tuple[list[st
             if tag in ("br", "img"):
                 words.append(" ")
         elif token["end"]:
-            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == tag), 0)
-            while depth and len(stack) > depth:
+            left = open_tags[tag] - 1
+            while left >= 0 and open_tags[tag] > left:
                 end_element()
         else:
             end_block()
@@ -125,11 +115,12 @@ def read_page(page: str, removed: frozenset[int] = frozenset()) -> tuple[list[st
             if tag in VOID:
                 continue
             top = stack[-1]
-            branch, hints = _branch(top.branch, tag, token["attributes"])
+            branch, named = _branch(top.branch, tag, token["attributes"])
             noise = top.noise or tag in NOISE_TAGS or tag == "header" and not top.article
             top.style = crc32(branch.to_bytes(8, signed=True), top.style)
-            stack.append(_Node(tag, branch, noise, top.article or tag in ("article", "main"), top, hints))
+            stack.append(_Node(tag, branch, noise, top.article or tag in ("article", "main"), top, named))
             nodes.append(stack[-1])
+            open_tags[tag] += 1
             if tag in ARTICLE_HOLDERS:
                 for node in reversed(stack):
                     if node.holds_article:
@@ -140,8 +131,9 @@ def read_page(page: str, removed: frozenset[int] = frozenset()) -> tuple[list[st
     end_block()
     for node in nodes:
         node.removed = node.parent.removed or node.branch ^ tree[node.branch][1] in removed
-        node.hints = node.parent.hints if node.holds_article else node.parent.hints | node.hints
-    return _article_blocks([(text, node) for text, node in blocks if not node.removed]), tree
+        node.named = node.parent.named or node.named and not node.holds_article
+    marked = any(node.article for _, node in blocks)
+    return [text for text, node in blocks if not node.removed and not node.named and (node.article or not marked)], tree
 
 
 def main_text(page: str | None, removed: frozenset[int] = frozenset()) -> str:
@@ -199,7 +191,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """Main text of every page of ``pages`` (``page_id``, ``url``, ``html``; other columns are ignored).
 
     Returns ``page_id``, ``url``, ``text`` and ``n_chars``. Null html gives an empty text. Pages without a url
-    share one site. Menus, forms and the like are known by their elements, small parts also by their names;
+    share one site. Menus, forms and the like are known by their elements, other parts by their names;
     other boilerplate by its low importance in the site's style tree.
     """
     pages = pages.select("page_id", "url", "html", F.coalesce(
