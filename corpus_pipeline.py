@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from walletlens.llm.contamination import contaminated
 from walletlens.llm.mixing import mixed_texts
 from walletlens.llm.near_duplicates import near_duplicates
-from walletlens.llm.secrets import redact, scan
+from walletlens.llm.secrets import redact, scan, shared_ledger
 from walletlens.llm.staging import written
 from walletlens.llm.toxicity import drop_toxic, learn_from_labels
 
@@ -46,7 +46,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, with a mark in place of every secret and ``n_chars`` brought up to date."""
-    found = scan(docs.select(F.struct(*docs.columns).alias("doc"), F.col("text").alias("content")))
+    found = scan(docs.select(F.struct(*docs.columns).alias("doc"), F.col("text").alias("content")), shared_ledger(spark))
     clean, hit = redact(F.col("doc.text"), F.col("findings")), F.size("findings") > 0
     changed = {"text": clean, "n_chars": F.when(hit, F.length(clean)).otherwise(F.col("doc.n_chars")).cast(
         docs.schema["n_chars"].dataType)}
