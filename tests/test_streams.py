@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import shutil
+from pathlib import Path
 
 from helpers import normalized, spark_rows
 from walletlens.operators.events import daily_event_counts, event_sources
@@ -24,7 +24,10 @@ def test_event_counts_resume_over_a_growing_folder(spark, odd, tmp_path):
 
 def test_folder_and_file_tables_give_the_same_votes_and_prices(spark, small, tmp_path):
     root = tmp_path / "tables"
-    shutil.copytree(small, root, ignore=lambda _, names: [n for n in names if n in ("votes.parquet", "price_ticks.parquet")])
+    root.mkdir()
+    for table in Path(small).iterdir():
+        if table.stem not in ("votes", "price_ticks"):
+            (root / table.name).symlink_to(table)
     for name in ("votes", "price_ticks"):
         spark.read.parquet(f"{small}/{name}.parquet").repartition(4).write.parquet(f"{root}/{name}.parquet")
     store = TableStore(spark, str(tmp_path / "store"))

@@ -94,7 +94,7 @@ def _shared_vector_rows(wallets: DataFrame, big: DataFrame, k: int, hot_members:
 
 
 def _grid_search(groups: DataFrame, queries: DataFrame, k: int, exact: bool, level0_points: float,
-                 max_cell_points: int = 256, max_levels: int = 128) -> DataFrame:
+                 max_cell_points: int = 256) -> DataFrame:
     """``(qv, v, distance, top)``: candidate vectors that settle each query vector."""
     dims = groups.select(F.max(F.size("v"))).first()[0] or 0
     bounds = groups.agg(
@@ -128,7 +128,7 @@ def _grid_search(groups: DataFrame, queries: DataFrame, k: int, exact: bool, lev
         width /= 2.0
     pending = queries.select(F.col("v").alias("qv"), (F.lit(k + 1) - F.col("n")).alias("need"))
     settled = []
-    for _ in range(max_levels):
+    while True:
         final = width > max(spans[j] for j in eff)
         probes = pending.select(
             "qv", "need",
