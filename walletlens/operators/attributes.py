@@ -53,6 +53,13 @@ def nft_counts(holdings: DataFrame) -> DataFrame:
     )
 
 
+def nft_counts_by_standard(holdings: DataFrame) -> DataFrame:
+    """NFTs held per (chain, wallet) and token standard; these add up to :func:`nft_counts`."""
+    standard = F.when(F.col("contract_type") == "erc721", "erc-721").otherwise("erc-1155").alias("contract_type")
+    return holdings.groupBy("chain", F.col("wallet").alias("address"), standard).agg(
+        F.count_distinct("token_address", "token_id").alias("nfts_count"))
+
+
 def whitelist_activity(
     transfers: DataFrame, whitelist: DataFrame, members: DataFrame, member_token: str = MEMBER_TOKEN
 ) -> DataFrame:

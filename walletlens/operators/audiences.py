@@ -111,6 +111,19 @@ def validate_claims(requests: DataFrame, contract_set: DataFrame, claims: DataFr
     return checked.select("request_id", "chain", "address", reason.alias("reject_reason"))
 
 
+def first_claims(checked: DataFrame, times: DataFrame) -> DataFrame:
+    """Let only the first accepted request for a contract through; the others find it claimed.
+
+    ``checked`` comes from :func:`validate_claims`, ``times`` has the ``requested_at`` of every ``request_id``;
+    requests at the same time go by their id.
+    """
+    good = checked.where("reject_reason is null").join(times, "request_id")
+    first = good.groupBy("chain", "address").agg(F.min(F.struct("requested_at", "request_id"))["request_id"].alias("request_id"))
+    return checked.join(first.select("request_id", F.lit(True).alias("_first")), "request_id", "left").select(
+        "request_id", "chain", "address", F.when(F.col("reject_reason").isNull() & F.col("_first").isNull(), "already_claimed")
+        .otherwise(F.col("reject_reason")).alias("reject_reason"))
+
+
 def all_audiences(scores: DataFrame, claimed: DataFrame, last_events: DataFrame,
                   fixed_lists: DataFrame) -> DataFrame:
     """Long table of memberships: AUDIENCE, CLAIMED, ANALYTICS and FIXED_LIST rows, distinct."""

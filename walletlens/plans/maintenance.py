@@ -9,96 +9,43 @@ input folder is only read.
 
 from __future__ import annotations
 
+from datetime import timedelta
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from walletlens.functions.addresses import ZERO_ADDRESS
+from walletlens.functions.timecut import as_of_instant
 from walletlens.operators import quality as q
+from walletlens.operators.data_tests import TableTests, run_tests
 from walletlens.operators.labels import AUDIENCE_LABELS
 from walletlens.operators.profile import name_lookup_candidates as _name_lookup_candidates
 from walletlens.operators.scores import SCORE_BOUNDS
 from walletlens.plans.context import Run
+from walletlens.plans.loading import load_batch
+from walletlens.sources import exports
 from walletlens.sources import ingest as ing
 from walletlens.sources import sinks
+from walletlens.sources.loaded import LoadedTables
 from walletlens.sources.store import TableStore
 from walletlens.streaming import jobs as streams
 
 
-class QualityGateError(RuntimeError):
-    """A staged batch failed its checks, so it was not promoted."""
-
-
-def _gate(report: DataFrame, what: str) -> None:
-    """Raise when any check of a (small, one row per check) report failed."""
-    failed = [r["check"] for r in report.where(~F.col("passed")).select("check").collect()]
-    if failed:
-        raise QualityGateError(f"{what}: failed checks {failed}")
-
-
-def _appended(store: TableStore, name: str, like: DataFrame) -> DataFrame:
-    """What earlier runs appended to ``name`` (empty on the first run)."""
-    prior = store.read(name)
-    return prior if prior is not None else like.limit(0)
-
-
 # Ingestion ---------------------------------------------------------------------
-STAGED_TRANSFER_SUITE = q.Suite(
-    not_null=["token_address", "from_address", "to_address", "value", "transaction_hash", "log_index",
-              "block_number"],
-    starts_0x=["token_address", "from_address", "to_address", "transaction_hash"],
-    not_empty=["value"],
-    non_negative=["log_index"],
-    unique_key=["chain", "transaction_hash", "log_index"],
-    row_count=None,
-)
-
-
-def ingest_token_transfers(spark: SparkSession, root: str, store: TableStore | None = None,
-                           name: str = "token_transfers_loaded") -> DataFrame:
-    """Decode the landed logs into transfers and append the rows above the high-water mark.
-
-    The target is the loaded ``token_transfers`` plus everything this job appended
-    before, so replaying the same batch appends nothing. The staged rows are
-    checked first; a failed check stops the promotion. Rows at or below the mark
-    are late rows: they are written beside the appended ones, never dropped
-    silently. Returns the appended rows.
+def ingest_token_transfers(spark: SparkSession, root: str, into: LoadedTables | None = None) -> DataFrame:
+    """Decode the landed logs into transfers and append the rows above the high-water mark to ``token_transfers``.
+
+    The rows go to the loaded tables ``into``, by default new ones over ``root``, where all models read them;
+    loading the same logs again appends nothing. Staged rows are checked first, and a failed check stops the
+    load. Rows at or below the mark are set apart as late. Returns the appended rows.
     """
-    r = Run(spark, root, store=store)
-    base = r.t.token_transfers.select(*ing.TRANSFER_COLUMNS)
-    target = base.unionByName(_appended(r.store, name, base))
-    staged = ing.decode_transfer_logs(r.t.logs)
-    new, late = ing.split_by_mark(staged, target, key=ing.TRANSFER_KEY)
-    run = r.store.scratch("ingest_token_transfers")
-    new.write.parquet(f"{run}/staged")
-    late.write.parquet(f"{run}/late")
-    staged_new = spark.read.parquet(f"{run}/staged")
-    _gate(q.quality_report(staged_new, STAGED_TRANSFER_SUITE), "staged token transfers")
-    r.store.publish(name, _appended(r.store, name, base).unionByName(staged_new))
-    return staged_new
-
-
-def late_transfer_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Landed transfer logs at or below the loaded mark (the rows an append leaves out)."""
-    r = Run(spark, root, materialize=False)
-    _, late = ing.split_by_mark(ing.decode_transfer_logs(r.t.logs), r.t.token_transfers,
-                                key=ing.TRANSFER_KEY)
-    return late
+    return load_batch(into or LoadedTables.create(spark, root), ["token_transfers"]).latest("token_transfers")
 
 
-def ingest_contracts(spark: SparkSession, root: str, store: TableStore | None = None,
-                     name: str = "contracts_detected") -> DataFrame:
-    """Contracts created by successful create traces and not yet registered, appended once."""
-    r = Run(spark, root, store=store)
-    known = r.t.contracts.select("chain", "address").unionByName(
-        _appended(r.store, name, ing.detect_contracts(r.t.traces)).select("chain", "address"))
-    fresh = ing.insert_new_keys(known, ing.detect_contracts(r.t.distinct_traces()), ["chain", "address"])
-    run = r.store.scratch("ingest_contracts")
-    fresh.write.parquet(run)
-    added = spark.read.parquet(run)
-    prior = r.store.read(name)
-    r.store.publish(name, added if prior is None else prior.unionByName(added))
-    return added
+def ingest_contracts(spark: SparkSession, root: str, into: LoadedTables | None = None) -> DataFrame:
+    """Append contracts created by successful create traces that aren't registered yet to ``contracts``, and return them."""
+    return load_batch(into or LoadedTables.create(spark, root), ["contracts"]).latest("contracts")
 
 
 def next_block_batch(spark: SparkSession, root: str, batch: int = 5000) -> DataFrame:
@@ -226,7 +173,61 @@ def quality_report_transfers(spark: SparkSession, root: str, store: TableStore |
     return spark.createDataFrame(rows, report.schema)
 
 
+#: First blocks that the nightly tests look at, and the first one with a base fee.
+TESTED_FROM = {"ethereum": 16_000_000, "polygon": 35_000_000}
+BASE_FEE_FROM = 12_965_000
+
+
+def nightly_tables(r: Run) -> tuple[list[tuple[str, TableTests]], dict[str, DataFrame]]:
+    """Data tests of the raw and attribute tables, and the attribute tables themselves."""
+    t = r.t
+    start = lambda column: (F.col("chain") == "ethereum") & (F.col(column) >= TESTED_FROM["ethereum"]) | (
+        F.col("chain") == "polygon") & (F.col(column) >= TESTED_FROM["polygon"])
+    attributes = {name: r.keep(name, df) for name, df in {
+        "first_seen": r.first_seen, "tx_count": r.tx_count, "recent_tx_count": r.recent_tx, "nft_counts": r.nft_counts,
+        "wallet_usd_cap": r.caps, "wallet_labels": r.labels}.items()}
+    moved, sent, fee, cap = (["token_address", "from_address", "to_address", "transaction_hash"], ["hash", "from_address"],
+                             F.col("base_fee_per_gas"), F.col("wallet_usd_cap"))
+    tests = [
+        ("token_transfers", TableTests(t.token_transfers, moved, moved, block="block_number", scope=start("block_number"))),
+        ("chain_txs", TableTests(t.chain_txs, sent, sent, block="block_number", scope=start("block_number"))),
+        ("traces", TableTests(t.traces, block="block_number", scope=start("block_number"))),
+        ("blocks", TableTests(t.blocks, ["hash", "miner"], ["hash", "miner"], scope=start("number"))),
+        ("blocks", TableTests(t.blocks, ranges={"base_fee_per_gas": fee.isNull() | (fee < 0)}, scope=F.col("number") >= BASE_FEE_FROM)),
+    ]
+    for name, df in attributes.items():
+        more = {} if name != "wallet_usd_cap" else {
+            "ranges": {"wallet_usd_cap": (cap < 0) & (F.col("address") != ZERO_ADDRESS)},
+            "tolerated": {"starts_0x:wallet_usd_cap.address": 2, "range:wallet_usd_cap.wallet_usd_cap": 10}}
+        tests.append((name, TableTests(df, ["address"], ["address"], unique="address", **more)))
+    return tests, attributes
+
+
+def nightly_data_tests(spark: SparkSession, root: str, as_of=None, store: TableStore | None = None) -> DataFrame:
+    """Test the raw and attribute tables; publish the attribute tables only if every check passed."""
+    r = Run(spark, root, as_of, store=store)
+    tests, attributes = nightly_tables(r)
+    report = r.keep("data_tests", run_tests(tests, r.t.blocks))
+    if report.where("not passed").isEmpty():
+        for name, df in attributes.items():
+            r.store.publish(f"attributes/{name}", df)
+    return report
+
+
 # Exports -----------------------------------------------------------------------
+def warehouse_export_runs(spark: SparkSession, root: str, as_of=None, runs: int = 30, folder: str | None = None) -> DataFrame:
+    """Daily exports of all raw entities up to ``as_of``; each continues from the mark that the one before recorded.
+
+    ``folder`` keeps the exported files and marks between calls; by default the exports start anew.
+    """
+    t = Run(spark, root, materialize=False).t
+    last = as_of_instant(as_of)
+    return exports.export_runs(
+        {"blocks": t.blocks, "transactions": t.chain_txs, "receipts": ing.receipt_rows(t.chain_txs), "traces": t.traces,
+         "token_transfers": t.token_transfers, "contracts": t.contracts},
+        t.blocks, [last - timedelta(days=k) for k in reversed(range(runs))], folder or TableStore(spark).scratch("warehouse_exports"))
+
+
 def export_increment(spark: SparkSession, root: str, after: int | None = None,
                      store: TableStore | None = None) -> DataFrame:
     """Transactions above ``after`` as gzip JSON lines; the new mark is recorded in the store."""

@@ -179,6 +179,10 @@ def nft_counts(spark: SparkSession, root: str) -> DataFrame:
     return Run(spark, root).nft_counts
 
 
+def nft_counts_by_standard(spark: SparkSession, root: str) -> DataFrame:
+    return attr.nft_counts_by_standard(Run(spark, root).holdings)
+
+
 def whitelist_activity(spark: SparkSession, root: str) -> DataFrame:
     return Run(spark, root).whitelist_activity
 

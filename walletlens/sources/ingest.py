@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletlens.functions import amounts as A
-from walletlens.functions.addresses import TRANSFER_TOPIC
+from walletlens.functions.addresses import TRANSFER_BATCH_TOPIC, TRANSFER_SINGLE_TOPIC, TRANSFER_TOPIC
 from walletlens.functions.bytecode import function_selectors
 
 TRANSFER_COLUMNS = [
@@ -45,6 +45,54 @@ def decode_transfer_logs(logs: DataFrame) -> DataFrame:
     )
 
 
+def decode_multi_token_logs(logs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """ERC-1155 transfers, one row per token id and value, and the events whose data can't be decoded.
+
+    Data is a run of 32-byte words. A single transfer has its id and value there. A batch has the offsets of a
+    list of ids and a list of values, each led by its length. ``item`` is the place in the lists, from 0.
+    """
+    topic = F.lower(F.try_element_at("topics", F.lit(1)))
+    events = logs.where((F.size("topics") == 4) & topic.isin(TRANSFER_SINGLE_TOPIC, TRANSFER_BATCH_TOPIC))
+    word = lambda at: F.substr(F.col("hex"), at + 1, F.lit(64))
+    # A length or offset that fits into the data has few digits; anything longer is no such number.
+    number = lambda at: F.when(word(at).rlike("^0{50}[0-9a-f]{14}$"), F.conv(F.right(word(at), F.lit(14)), 16, 10).cast("long"))
+    batch, one = topic == TRANSFER_BATCH_TOPIC, F.lit(0).cast("long")
+    start = lambda place: F.when(batch, 2 * number(F.lit(64 * place)))
+    read = events.withColumn("hex", F.when(F.lower("data").rlike("^0x([0-9a-f]{2})*$"), F.substring(F.lower("data"), 3, 2**31 - 1)))
+    read = read.withColumn("ids", start(0)).withColumn("amounts", start(1))
+    fits = lambda at, size: at + size <= F.length("hex")
+    count = F.when(batch, F.when(fits(F.col("ids"), 64) & fits(F.col("amounts"), 64) & (number(F.col("ids")) == number(F.col("amounts"))),
+                                 number(F.col("ids")))).when(fits(one, 128), 1)
+    read = read.withColumn("n", count)
+    # Both lists have to end within the data, however long the event says that they are.
+    good = F.coalesce(~batch | ((F.col("n") <= F.length("hex") / 64) & fits(F.greatest("ids", "amounts") + 64, 64 * F.col("n"))),
+                      F.lit(False)) & F.col("n").isNotNull()
+    items = read.where(good & (F.col("n") > 0)).select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)).alias("item"))
+    element = lambda first, single: word(F.when(batch, F.col(first) + 64 + 64 * F.col("item")).otherwise(single))
+    address = lambda place: _topic_address(F.try_element_at("topics", F.lit(place)))
+    return items.select(
+        F.col("address").alias("token_address"), address(3).alias("from_address"), address(4).alias("to_address"),
+        A.hex_to_decimal_text(element("ids", 0)).alias("token_id"), A.hex_to_decimal_text(element("amounts", 64)).alias("value"),
+        "transaction_hash", "log_index", F.col("item").cast("int").alias("item"), "block_number", "chain",
+    ), read.where(~good).select(*logs.columns)
+
+
+def late_transfer_outcomes(decoded: DataFrame, target: DataFrame) -> DataFrame:
+    """Decoded transfers at or below their chain's greatest block in ``target``, and whether ``target`` has them.
+
+    ``outcome`` is ``loaded`` if it has the very row, ``conflict`` if it has the transfer with other values only,
+    and ``recovered`` if it lacks it.
+    """
+    late = decoded.join(F.broadcast(high_water_marks(target)), "chain").where("block_number <= _mark").select(
+        *TRANSFER_COLUMNS).distinct()
+    same = F.xxhash64(*TRANSFER_COLUMNS)
+    known = target.join(late.select(*TRANSFER_KEY), TRANSFER_KEY, "left_semi").groupBy(*TRANSFER_KEY).agg(
+        F.collect_set(same).alias("_rows"))
+    return late.join(known, TRANSFER_KEY, "left").select(
+        *TRANSFER_COLUMNS, F.when(F.col("_rows").isNull(), "recovered").when(F.array_contains("_rows", same), "loaded")
+        .otherwise("conflict").alias("outcome"))
+
+
 def high_water_marks(target: DataFrame, column: str = "block_number") -> DataFrame:
     """``(chain, mark)``: the largest loaded value per chain (one row per chain)."""
     return target.groupBy("chain").agg(F.max(column).alias("_mark"))
@@ -86,7 +134,12 @@ def rows_for_transactions(rows: DataFrame, transactions: DataFrame) -> DataFrame
 
 def split_receipts(transactions: DataFrame, after: int = -1) -> DataFrame:
     """Receipts from the ``receipt_*`` columns of wide transactions with block > after."""
-    return transactions.where(F.col("block_number") > after).dropDuplicates(["chain", "hash"]).select(
+    return receipt_rows(transactions.where(F.col("block_number") > after).dropDuplicates(["chain", "hash"]))
+
+
+def receipt_rows(transactions: DataFrame) -> DataFrame:
+    """The receipt of every row of wide transactions."""
+    return transactions.select(
         "chain",
         F.col("hash").alias("transaction_hash"),
         "block_number",

@@ -2,13 +2,12 @@
 
 Jobs publish intermediate and serving tables here so later jobs can reuse them
 without recomputing, and so lineage is cut. The folder is the session's
-``spark.checkpoint.dir`` (falling back to ``spark.sql.warehouse.dir``), so on a
-cluster it is shared storage.
+``spark.checkpoint.dir``, so on a cluster it is shared storage.
 
-A table is a folder of immutable versions ``<name>/v-<id>/`` plus a pointer file
-``<name>/_CURRENT`` naming the live version. Publishing writes a new version
-completely, then rewrites the pointer, so readers see either the old or the new
-table, never a partial one.
+A table is a folder of immutable versions ``<name>/v-<id>/`` plus numbered pointer
+files ``<name>/_CURRENT-<number>``, of which the last names the live version.
+Publishing writes a new version completely, then a new pointer under a name of its
+own, so readers see either the old or the new table, never a partial one.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def storage_root(spark: SparkSession) -> str:
@@ -24,7 +24,7 @@ def storage_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     return root.rstrip("/") + "/walletlens"
 
 
@@ -65,8 +65,25 @@ class TableStore:
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _pointers(self, name: str) -> list[int]:
+        fs, p = self._fs_path(self.table_path(name))
+        names = [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+        return sorted(int(n.partition("-")[2]) for n in names if n.startswith("_CURRENT-"))
+
+    def _point_to(self, name: str, version: str) -> None:
+        """Make ``version`` live. The pointer gets its name only once it is written, and no pointer is replaced."""
+        draft = f"{self.table_path(name)}/_draft-{uuid.uuid4().hex}"
+        self._write_text(draft, version)
+        fs, source = self._fs_path(draft)
+        number = (self._pointers(name) or [0])[-1] + 1
+        while not fs.rename(source, self._fs_path(f"{self.table_path(name)}/_CURRENT-{number}")[1]):
+            if number not in self._pointers(name):
+                raise OSError(f"cannot write the pointer of {name}")
+            number += 1
+
     def current_path(self, name: str) -> str | None:
-        version = self._read_text(f"{self.table_path(name)}/_CURRENT")
+        pointers = self._pointers(name)
+        version = self._read_text(f"{self.table_path(name)}/_CURRENT-{pointers[-1]}") if pointers else None
         return f"{self.table_path(name)}/{version.strip()}" if version else None
 
     def read(self, name: str) -> DataFrame | None:
@@ -82,7 +99,7 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self._write_text(f"{self.table_path(name)}/_CURRENT", version)
+        self._point_to(name, version)
         return self.spark.read.parquet(path)
 
     def replace_slice(self, name: str, fresh: DataFrame, keep) -> DataFrame:
@@ -97,6 +114,28 @@ class TableStore:
         new = fresh if old is None else old.where(keep).unionByName(fresh)
         return self.publish(name, new)
 
+    def replace_parts(self, name: str, fresh: DataFrame, replaced: DataFrame) -> DataFrame:
+        """Replace the parts of ``name`` whose key is in ``replaced`` with the rows of ``fresh``; return the whole table.
+
+        The columns of ``replaced``, one row per part, are the key. Each part is a folder of its own. The pointer
+        lists the folders that make up the table, so other parts are neither read nor written, and readers see
+        all parts change at once.
+        """
+        part = F.hex(F.xxhash64(*replaced.columns))
+        version = f"v-{uuid.uuid4().hex}"
+        fresh.withColumn("part", part).hint("rebalance", F.col("part")).write.partitionBy("part").parquet(
+            f"{self.table_path(name)}/{version}")
+        gone = {r[0] for r in replaced.select(part).collect()}
+        held = [r[0] for r in fresh.select(*replaced.columns).distinct().select(part).collect()]
+        pointers = self._pointers(name)
+        before = self._read_text(f"{self.table_path(name)}/_CURRENT-{pointers[-1]}").split() if pointers else []
+        kept = [folder for folder in before if folder.rpartition("=")[2] not in gone]
+        folders = kept + [f"{version}/part={key}" for key in sorted(held)]
+        self._point_to(name, "\n".join(folders))
+        if not folders:
+            return self.spark.createDataFrame([], fresh.schema)
+        return self.spark.read.schema(fresh.schema).parquet(*[f"{self.table_path(name)}/{folder}" for folder in folders])
+
     def scratch(self, label: str) -> str:
         """A fresh folder path for one run of a job (checkpoints, exports)."""
         return f"{self.root}/runs/{label}-{uuid.uuid4().hex}"

@@ -1,6 +1,7 @@
 """Raw input tables of the wallet models, read from one folder of Parquet files.
 
-Each raw table is ``<root>/<name>.parquet``. Copies of one record (same key) are
+Each raw table is ``<root>/<name>.parquet``, or what :mod:`walletlens.sources.loaded` makes of it where ``root``
+holds loaded tables. Copies of one record (same key) are
 identical rows, so de-duplication on the key is exact; the ``distinct_*``
 accessors do it once per ``WalletTables`` and hand the same DataFrame to every
 operator of a job, so Spark can reuse the exchange.
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from walletlens.sources.loaded import LoadedTables
+
 RAW_TABLES = (
     "blocks",
     "chain_txs",
@@ -24,6 +27,7 @@ RAW_TABLES = (
     "votes",
     "wallet_meta",
     "address_lists",
+    "claim_requests",
 )
 
 TRANSFER_KEY = ["chain", "transaction_hash", "log_index"]
@@ -35,6 +39,7 @@ class WalletTables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.loaded = LoadedTables.open(spark, self.root)
         self._cache: dict[str, DataFrame] = {}
 
     def _memo(self, key: str, build) -> DataFrame:
@@ -43,7 +48,8 @@ class WalletTables:
         return self._cache[key]
 
     def raw(self, name: str) -> DataFrame:
-        return self._memo(name, lambda: self.spark.read.parquet(f"{self.root}/{name}.parquet"))
+        return self._memo(name, lambda: self.loaded.read(name) if self.loaded else self.spark.read.parquet(
+            f"{self.root}/{name}.parquet"))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in RAW_TABLES:
@@ -76,9 +82,11 @@ class WalletTables:
         )
 
     def distinct_multi_transfers(self) -> DataFrame:
-        return self._memo(
-            "d_multi", lambda: self.raw("multi_token_transfers").dropDuplicates(TRANSFER_KEY)
-        )
+        """One row per transfer; a loaded batch event moves several tokens, told apart by their ``item``."""
+        def build() -> DataFrame:
+            rows = self.raw("multi_token_transfers")
+            return rows.dropDuplicates(TRANSFER_KEY + ["item"] * ("item" in rows.columns))
+        return self._memo("d_multi", build)
 
     # Lists ---------------------------------------------------------------
     def address_list(self, kind: str) -> DataFrame:
