@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from walletlens.operators import flows, tokens
+from walletlens.operators import attributes, audiences, flows, labels, reports, scores, tokens
 from walletlens.plans import models
 from walletlens.plans.context import Run
 
@@ -20,6 +20,15 @@ def test_filters_before_removing_copies_change_no_result(spark, tables):
         "flows": (r.token_flows(30), flows.token_flows(transfers, coins, r.cutoff(30))),
         "fees": (models.fees_paid(spark, r.t.root), flows.fees_paid(transactions, r.cutoff(30))),
         "native": (r.native_transfers(30), flows.native_transfers(r.t.distinct_traces(), r.cutoff(30))),
+        "balances": (models.fungible_balances(spark, r.t.root), tokens.fungible_balances(transfers, r.registry)),
+        "scores": (r.scores, scores.interest_scores(
+            transfers, r.t.address_list("signal"), r.contract_set, r.blacklist,
+            r.t.address_list("score_blacklist").select("chain", "list_id", "address").distinct(), scores.bounds_frame(spark))),
+        "hunters": (r.hunter_candidates, labels.hunter_candidates(transfers, r.registry, r.contract_set)),
+        "claimed": (models.claimed_fungible(spark, r.t.root), audiences.claimed_fungible(transfers, r.claims, r.contract_set, r.blacklist)),
+        "holders": (models.token_holder_counts(spark, r.t.root), reports.token_holder_counts(
+            transfers, r.t.address_list("named_token"), r.contract_set)),
+        "recent": (r.recent_tx, attributes.recent_tx_count(r.t.chain_txs, r.cutoff(30))),
         "trades": (r.trades, tokens.nft_trades(transfers, transactions, r.registry, r.payments, r.cutoff(90))),
     }
     for name, (found, expected) in pairs.items():

@@ -137,7 +137,7 @@ class Run:
 
     @cached_property
     def trades(self) -> DataFrame:
-        return tk.nft_trades(self.transfers(90), self.t.chain_txs, self.registry,
+        return tk.nft_trades(self.transfers(90), self._recent("chain_txs", 90), self.registry,
                              self.payments, self.cutoff(90))
 
     # Flows -----------------------------------------------------------------
@@ -185,7 +185,7 @@ class Run:
 
     @cached_property
     def recent_tx(self) -> DataFrame:
-        return attr.recent_tx_count(self.t.chain_txs, self.cutoff(30))
+        return attr.recent_tx_count(self._recent("chain_txs", 30), self.cutoff(30))
 
     @cached_property
     def nft_counts(self) -> DataFrame:
@@ -223,9 +223,10 @@ class Run:
     # Scores and labels -----------------------------------------------------
     @cached_property
     def scores(self) -> DataFrame:
+        signals = self.t.address_list("signal")
         return self.keep("scores", sc.interest_scores(
-            self.t.distinct_transfers(),
-            self.t.address_list("signal"),
+            self.transfers(None, signals.select("chain", F.col("address").alias("token_address"))),
+            signals,
             self.contract_set,
             self.blacklist,
             self.t.address_list("score_blacklist").select("chain", "list_id", "address").distinct(),
@@ -246,7 +247,8 @@ class Run:
 
     @cached_property
     def hunter_candidates(self) -> DataFrame:
-        return lb.hunter_candidates(self.t.distinct_transfers(), self.registry, self.contract_set)
+        nfts = tk.tokens_where(self.registry, F.col("is_erc721") == F.lit(True))
+        return lb.hunter_candidates(self.transfers(None, nfts), self.registry, self.contract_set)
 
     @cached_property
     def hunters(self) -> DataFrame:
@@ -282,9 +284,8 @@ class Run:
 
     @cached_property
     def claimed(self) -> DataFrame:
-        transfers = self.t.distinct_transfers()
         return self.keep("claimed", aud.all_claimed(
-            aud.claimed_fungible(transfers, self.claims, self.contract_set, self.blacklist),
+            aud.claimed_fungible(self.transfers(None, aud.claimed_contracts(self.claims, True)), self.claims, self.contract_set, self.blacklist),
             aud.claimed_nft(self.owners, self.claims, self.contract_set, self.blacklist),
             aud.claimed_multi_token(self.t.distinct_multi_transfers(), self.claims, self.contract_set,
                                     self.blacklist),

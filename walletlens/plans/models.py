@@ -100,7 +100,8 @@ def nft_holder_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 def fungible_balances(spark: SparkSession, root: str) -> DataFrame:
     r = Run(spark, root)
-    return tk.fungible_balances(r.t.distinct_transfers(), r.registry)
+    tokens = tk.tokens_where(r.registry, F.col("is_erc20") == F.lit(True))
+    return tk.fungible_balances(r.transfers(None, tokens), r.registry)
 
 
 def payment_transactions(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -294,7 +295,7 @@ def label_audiences(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 def claimed_fungible(spark: SparkSession, root: str) -> DataFrame:
     r = Run(spark, root)
-    return aud.claimed_fungible(r.t.distinct_transfers(), r.claims, r.contract_set, r.blacklist)
+    return aud.claimed_fungible(r.transfers(None, aud.claimed_contracts(r.claims, True)), r.claims, r.contract_set, r.blacklist)
 
 
 def claimed_nft(spark: SparkSession, root: str) -> DataFrame:
@@ -354,7 +355,8 @@ def on_demand_audience(spark: SparkSession, root: str, own_partition_rows: int =
         prior = r.t.address_list("claim").select("chain", F.lower("address").alias("address"), "is_fungible")
     r.store.publish("registered_claims", prior.unionByName(
         accepted.select("chain", "address", "is_fungible")).distinct())
-    holders = aud.requested_holders(r.t.distinct_transfers(), requests, checked, r.contract_set, r.blacklist)
+    moved = r.transfers(None, checked.where("reject_reason is null").select("chain", F.col("address").alias("token_address")))
+    holders = aud.requested_holders(moved, requests, checked, r.contract_set, r.blacklist)
     holders = r.keep("on_demand_holders", holders)
     sizes = holders.groupBy("request_id").agg(F.count("*").alias("holders"))
     r.store.publish("on_demand_holder_counts", sizes)
@@ -488,7 +490,9 @@ def recent_stablecoin_legs(spark: SparkSession, root: str, days: int = 30, as_of
 
 def token_holder_counts(spark: SparkSession, root: str) -> DataFrame:
     r = Run(spark, root)
-    return rp.token_holder_counts(r.t.distinct_transfers(), r.t.address_list("named_token"), r.contract_set)
+    named = r.t.address_list("named_token")
+    moved = r.transfers(None, named.select("chain", F.col("address").alias("token_address")))
+    return rp.token_holder_counts(moved, named, r.contract_set)
 
 
 def largest_collections(spark: SparkSession, root: str, min_holders: int = 100_000, as_of=None) -> DataFrame:

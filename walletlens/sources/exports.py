@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from walletlens.sources.loaded import above_marks
+from walletlens.sources.sinks import JSON_TIMES
 from walletlens.sources.store import TableStore
 
 MARKS = "run_at timestamp, chain string, entity string, after_block bigint, last_block bigint, exported_rows bigint"
@@ -51,7 +52,7 @@ def export_runs(entities: dict[str, DataFrame], blocks: DataFrame, runs: list[da
         done = {chain: mark for (name, chain), mark in known.items() if name == entity}
         due = rows.where(block.isNotNull() & above_marks(done, block_column(rows))).withColumn("run", _run_of(block, limits)).where(
             "run is not null").withColumn("of_chain", F.col("chain"))
-        due.write.partitionBy("run", "of_chain").option("compression", "gzip").json(path)
+        due.write.partitionBy("run", "of_chain").option("compression", "gzip").option("timestampFormat", JSON_TIMES).json(path)
         back = read_export(rows, path)
         counts.append(back.groupBy("run", "chain").agg(F.count("*").alias("exported_rows"), F.max(block).alias("highest")).withColumn(
             "entity", F.lit(entity)))
@@ -75,4 +76,5 @@ def read_export(like: DataFrame, path: str) -> DataFrame:
 
     ``path`` is the folder of one export or of all exports of an entity.
     """
-    return like.sparkSession.read.schema(StructType([*like.schema.fields, StructField("run", IntegerType())])).json(path)
+    schema = StructType([*like.schema.fields, StructField("run", IntegerType())])
+    return like.sparkSession.read.schema(schema).option("timestampFormat", JSON_TIMES).json(path)

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 
+#: Keeps the microseconds of timestamps, which Spark's JSON files otherwise cut.
+JSON_TIMES = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def export_parquet(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet; an empty result is an error. Returns the files read back."""
     if df.isEmpty():
@@ -18,8 +22,8 @@ def export_parquet(df: DataFrame, path: str) -> DataFrame:
 def export_increment(df: DataFrame, path: str, column: str = "block_number", after=None) -> tuple[DataFrame, object]:
     """Rows with ``column > after`` (all rows when None) as gzip JSON lines; returns (rows read back, new mark)."""
     rows = df if after is None else df.where(F.col(column) > after)
-    rows.write.mode("errorifexists").option("compression", "gzip").json(path)
-    back = df.sparkSession.read.schema(df.schema).json(path)
+    rows.write.mode("errorifexists").option("compression", "gzip").option("timestampFormat", JSON_TIMES).json(path)
+    back = df.sparkSession.read.schema(df.schema).option("timestampFormat", JSON_TIMES).json(path)
     mark = back.agg(F.max(column)).first()[0]
     return back, (mark if mark is not None else after)
 
