@@ -2,9 +2,38 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from statistics import median
+
 import pytest
 
+from walletlens.operators import reports
 from walletlens.plans import models
+from walletlens.plans.context import Run
+from walletlens.sources.loaded import LoadedTables
+
+
+def test_registered_requests_are_refused_the_next_time(spark, small):
+    loaded = LoadedTables.create(spark, small)
+    assert not models.on_demand_audience(spark, small, into=loaded).isEmpty()
+    assert models.on_demand_audience(spark, small, into=LoadedTables(spark, loaded.folder)).isEmpty()
+    checks = models.validate_claims(spark, LoadedTables(spark, loaded.folder).folder)
+    assert checks.where("reject_reason is null").isEmpty()
+
+
+def test_audience_report_matches_counting_members(spark, small):
+    r = Run(spark, small)
+    ranks = {x.address: x.wallet_rank for x in r.ranks.collect()}
+    profile, members = {x.address: x for x in r.profile.collect()}, defaultdict(set)
+    for x in r.audiences.collect():
+        members[x.audience_slug, x.audience_type].add(x.address)
+    want = set()
+    for key, group in members.items():
+        rows = [profile[a] for a in group if a in profile]
+        want.add((*key, len(group), *(sum(x[c] is not None for x in rows) for c in ("email", "twitter_username", "ens_name")),
+                  sum((x.last_month_tx_count or 0) > 0 for x in rows), sum(x.wallet_usd_cap or 0 for x in rows),
+                  float(median(ranks.get(a, 0) for a in group))))
+    assert {tuple(x) for x in reports.audience_report(r.audiences, r.profile, r.ranks).collect()} == want and want
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])

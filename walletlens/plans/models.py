@@ -24,7 +24,9 @@ from walletlens.operators import reports as rp
 from walletlens.operators import scores as sc
 from walletlens.operators import similarity as sim
 from walletlens.operators import tokens as tk
+from walletlens.plans.claims import claim_rows
 from walletlens.plans.context import Run
+from walletlens.sources.loaded import LoadedTables
 from walletlens.sources.sinks import address_messages, publish_messages
 
 
@@ -336,25 +338,23 @@ def validate_claims(spark: SparkSession, root: str) -> DataFrame:
 OWN_PARTITION_ROWS = 150_000
 
 
-def on_demand_audience(spark: SparkSession, root: str, own_partition_rows: int = OWN_PARTITION_ROWS) -> DataFrame:
+def on_demand_audience(spark: SparkSession, root: str, own_partition_rows: int = OWN_PARTITION_ROWS,
+                       into: LoadedTables | None = None) -> DataFrame:
     """Serve new claim requests: validate, register, build every holder list, export.
 
-    Rejections and the registered claims are published to the table store; each
+    Accepted requests become claims in the loaded tables ``into`` (by default new ones
+    over ``root``), where later runs and all models see them. Rejections are published; each
     accepted request's holder list is counted, lists above ``own_partition_rows``
     are written to a partition of their own and the rest share one, so a serving
     store can load or drop a large audience without touching the others.
     """
-    r = Run(spark, root)
+    loaded = into or LoadedTables.create(spark, root)
+    r = Run(spark, loaded.folder)
     requests = r.t.address_list("claim_request")
-    checked = r.store.publish("claim_checks", validate_claims(spark, root))
+    checked = r.store.publish("claim_checks", validate_claims(spark, loaded.folder))
     accepted = checked.where(F.col("reject_reason").isNull()).join(
-        requests.select(F.col("list_id").alias("request_id"), "is_fungible"), "request_id"
+        requests.select(F.col("list_id").alias("request_id"), "is_fungible", "added_at"), "request_id"
     )
-    prior = r.store.read("registered_claims")
-    if prior is None:
-        prior = r.t.address_list("claim").select("chain", F.lower("address").alias("address"), "is_fungible")
-    r.store.publish("registered_claims", prior.unionByName(
-        accepted.select("chain", "address", "is_fungible")).distinct())
     moved = r.transfers(None, checked.where("reject_reason is null").select("chain", F.col("address").alias("token_address")))
     holders = aud.requested_holders(moved, requests, checked, r.contract_set, r.blacklist)
     holders = r.keep("on_demand_holders", holders)
@@ -363,6 +363,7 @@ def on_demand_audience(spark: SparkSession, root: str, own_partition_rows: int =
     part = F.when(F.col("holders") > own_partition_rows, F.col("request_id")).otherwise(F.lit("shared"))
     r.store.publish("on_demand_export", holders.join(sizes, "request_id").withColumn("list_part", part)
                     .drop("holders"), partition_by=["list_part"])
+    loaded.append({"address_lists": claim_rows(accepted).distinct()})
     return holders
 
 
@@ -370,6 +371,11 @@ def all_audiences(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return Run(spark, root, as_of).audiences
 
 
+def audience_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    r = Run(spark, root, as_of)
+    return rp.audience_report(r.audiences, r.profile, r.ranks)
+
+
 # Collections -------------------------------------------------------------------
 def collection_totals(spark: SparkSession, root: str) -> DataFrame:
     return ov.collection_totals(Run(spark, root).personal)

@@ -100,7 +100,9 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         self._point_to(name, version)
-        return self.spark.read.parquet(path)
+        # A partitioned table without rows has no file to tell the schema.
+        reader = self.spark.read.schema(df.schema) if partition_by else self.spark.read
+        return reader.parquet(path)
 
     def replace_slice(self, name: str, fresh: DataFrame, keep) -> DataFrame:
         """Replace the rows of ``name`` outside ``keep`` with ``fresh``.
