@@ -209,28 +209,38 @@ def name_lookup_candidates(nft_counts: DataFrame) -> DataFrame:
 FEATURE_WEIGHTS = [0.0, 0.1, 0.3, 0.3, 100.0]
 
 
-def wallet_features(profile: DataFrame, ranks: DataFrame, weights=FEATURE_WEIGHTS) -> DataFrame:
-    """``[0, 0, ln(1+nfts), ln(1+cap), rank]`` z-scored with the population deviation, then weighted.
-
-    Mean and deviation are one global aggregate of ten numbers, read back as
-    literals; a zero deviation gives 0.
-    """
-    rows = profile.select("address", "nfts_count", "wallet_usd_cap").join(ranks, "address")
-    raw = [
+def raw_features(profile: DataFrame, ranks: DataFrame) -> DataFrame:
+    """``address, created_at, raw``, where raw is ``[0, 0, ln(1+nfts), ln(1+cap), rank]``."""
+    rows = profile.select("address", "created_at", "nfts_count", "wallet_usd_cap").join(ranks, "address")
+    return rows.select("address", "created_at", F.array(
         F.lit(0.0),
         F.lit(0.0),
         F.log1p(F.coalesce(F.col("nfts_count"), F.lit(0)).cast("double")),
         F.log1p(F.coalesce(F.col("wallet_usd_cap"), F.lit(0)).cast("double")),
         F.coalesce(F.col("wallet_rank"), F.lit(0)).cast("double"),
-    ]
-    named = rows.select("address", *[r.alias(f"_x{i}") for i, r in enumerate(raw)])
-    stats = named.agg(
-        *[F.avg(f"_x{i}").alias(f"m{i}") for i in range(5)],
-        *[F.stddev_pop(f"_x{i}").alias(f"s{i}") for i in range(5)],
-    ).first()
+    ).alias("raw"))
+
+
+def feature_scale(raw: DataFrame) -> tuple[list[float], list[float]]:
+    """Mean and population deviation of each raw feature: one global aggregate of ten numbers."""
+    size = len(FEATURE_WEIGHTS)
+    stats = raw.agg(*[F.avg(F.col("raw")[i]) for i in range(size)],
+                    *[F.stddev_pop(F.col("raw")[i]) for i in range(size)]).first()
+    values = [x or 0.0 for x in stats]
+    return values[:size], values[size:]
+
+
+def scaled_features(raw: DataFrame, means: list[float], deviations: list[float],
+                    weights=FEATURE_WEIGHTS) -> DataFrame:
+    """``address, features``: raw features standardised, then weighted; a zero deviation gives 0."""
     feats = []
-    for i in range(5):
-        m, s = stats[f"m{i}"] or 0.0, stats[f"s{i}"] or 0.0
-        z = (F.col(f"_x{i}") - F.lit(m)) / F.lit(s) if s > 0 else F.lit(0.0)
+    for i, (mean, deviation) in enumerate(zip(means, deviations)):
+        z = (F.col("raw")[i] - F.lit(mean)) / F.lit(deviation) if deviation > 0 else F.lit(0.0)
         feats.append((z * F.lit(float(weights[i]))).cast("double"))
-    return named.select("address", F.array(*feats).alias("features"))
+    return raw.select("address", F.array(*feats).alias("features"))
+
+
+def wallet_features(profile: DataFrame, ranks: DataFrame, weights=FEATURE_WEIGHTS) -> DataFrame:
+    """Feature vector of every wallet, standardised over all of them."""
+    raw = raw_features(profile, ranks)
+    return scaled_features(raw, *feature_scale(raw), weights)

@@ -20,6 +20,9 @@ Many wallets share one feature vector, so the search runs over distinct vectors:
 
 The approximate search accepts the first grid level that yields enough
 neighbours, without asking for the radius proof. Both return true distances.
+
+Wallets outside the searched set ask the same grid: ``nearest_indexed`` takes the
+vector groups of an earlier search and returns neighbours among those wallets only.
 """
 
 from __future__ import annotations
@@ -49,17 +52,21 @@ def _keep(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _vectors(features: DataFrame) -> DataFrame:
+    return features.select(
+        F.col("address").alias("wallet"),
+        # x + 0.0 turns -0.0 into 0.0 so equal vectors group together.
+        F.transform("features", lambda x: x + F.lit(0.0)).alias("v"),
+    )
+
+
 def vector_groups(features: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
     """``(wallets, groups)``: wallets with a normalised vector, and one row per vector.
 
     ``groups`` holds the member count ``n`` and the ``k + 1`` smallest member
     addresses ``top`` in ascending order.
     """
-    wallets = features.select(
-        F.col("address").alias("wallet"),
-        # x + 0.0 turns -0.0 into 0.0 so equal vectors group together.
-        F.transform("features", lambda x: x + F.lit(0.0)).alias("v"),
-    )
+    wallets = _vectors(features)
     sizes = wallets.groupBy("v").agg(F.count("*").alias("n"))
     first = Window.partitionBy("v").orderBy("wallet")
     top = (
@@ -95,12 +102,17 @@ def _shared_vector_rows(wallets: DataFrame, big: DataFrame, k: int, hot_members:
 
 def _grid_search(groups: DataFrame, queries: DataFrame, k: int, exact: bool, level0_points: float,
                  max_cell_points: int = 256) -> DataFrame:
-    """``(qv, v, distance, top)``: candidate vectors that settle each query vector."""
+    """``(qv, v, distance, top)``: candidate vectors that settle each query vector.
+
+    A query (``v``, ``n``) asks for ``k + 1 - n`` wallets of other vectors. Its vector need not be in ``groups``.
+    """
     dims = groups.select(F.max(F.size("v"))).first()[0] or 0
-    bounds = groups.agg(
+    # The box holds the queries too, so that the coarsest cells reach every vector from each of them.
+    bounds = groups.select("v", F.lit(1).alias("one")).unionByName(
+        queries.select("v", F.lit(None).cast("int").alias("one"))).agg(
         *[F.min(F.col("v")[j]).alias(f"lo{j}") for j in range(dims)],
         *[F.max(F.col("v")[j]).alias(f"hi{j}") for j in range(dims)],
-        F.count("*").alias("count"),
+        F.count("one").alias("count"),
     ).first()
     lows = [float(bounds[f"lo{j}"]) for j in range(dims)]
     spans = [float(bounds[f"hi{j}"]) - lows[j] for j in range(dims)]
@@ -166,13 +178,15 @@ def _grid_search(groups: DataFrame, queries: DataFrame, k: int, exact: bool, lev
 
 
 def nearest_wallets(features: DataFrame, k: int = 10, exact: bool = True, hot_members: int = 100_000,
-                    level0_points: float = 4.0) -> DataFrame:
+                    level0_points: float = 4.0, groups: DataFrame | None = None) -> DataFrame:
     """For every wallet, its k nearest other wallets: ``wallet, neighbour, distance, rn``.
 
-    Ordered by distance, ties by neighbour address; rn is the 1-based place.
+    Ordered by distance, ties by neighbour address; rn is the 1-based place. ``groups`` may bring the
+    stored vector groups of the same features and ``k``.
     """
-    wallets, groups = vector_groups(features, k)
-    groups = _keep(groups)
+    wallets = _vectors(features)
+    if groups is None:
+        groups = _keep(vector_groups(features, k)[1])
     big = groups.where(F.col("n") > k)
     shared = _shared_vector_rows(wallets, big, k, hot_members)
 
@@ -197,3 +211,27 @@ def nearest_wallets(features: DataFrame, k: int = 10, exact: bool = True, hot_me
         .select("wallet", "neighbour", "distance", F.col("rn").cast("int").alias("rn"))
     )
     return shared.unionByName(solo).select(*OUTPUT)
+
+
+def nearest_indexed(features: DataFrame, groups: DataFrame, k: int = 10, hot_members: int = 100_000,
+                    level0_points: float = 4.0) -> DataFrame:
+    """For every wallet of ``features``, its k nearest wallets among those of ``groups``, as ``nearest_wallets``.
+
+    ``groups`` are the vector groups of other wallets, made with the same ``k``. Each distinct vector is searched
+    once; vectors of at least ``hot_members`` asking wallets are broadcast with their answers, at most
+    wallets / ``hot_members`` of them.
+    """
+    wallets = _vectors(features)
+    asked = _keep(wallets.groupBy("v").agg(F.count("*").alias("asking")).join(groups, "v", "left").select(
+        "v", "asking", (F.coalesce("n", F.lit(0)) + 1).alias("n"), "top"))
+    found = _grid_search(groups, asked.where(F.col("n") <= k).select("v", "n"), k, True, level0_points)
+    near = asked.select("v", F.explode("top").alias("neighbour"), F.lit(0.0).alias("distance")).unionByName(
+        found.select(F.col("qv").alias("v"), F.explode("top").alias("neighbour"), "distance"))
+    place = F.row_number().over(Window.partitionBy("v").orderBy("distance", "neighbour"))
+    answers = near.withColumn("rn", place).where(F.col("rn") <= k).groupBy("v").agg(
+        F.collect_list(F.struct("neighbour", "distance", "rn")).alias("near"))
+    answers = _keep(answers.join(asked.select("v", "asking"), "v"))
+    hot = F.broadcast(answers.where(F.col("asking") >= hot_members))
+    rest = answers.where(F.col("asking") < hot_members)
+    joined = wallets.join(hot, "v").unionByName(wallets.join(hot, "v", "left_anti").join(rest, "v"))
+    return joined.select("wallet", F.inline("near")).select(*OUTPUT)

@@ -86,9 +86,24 @@ class TableStore:
         version = self._read_text(f"{self.table_path(name)}/_CURRENT-{pointers[-1]}") if pointers else None
         return f"{self.table_path(name)}/{version.strip()}" if version else None
 
+    def _folders(self, name: str) -> list[str]:
+        """The folders that make up the live table, as its last pointer lists them."""
+        pointers = self._pointers(name)
+        return (self._read_text(f"{self.table_path(name)}/_CURRENT-{pointers[-1]}") or "").split() if pointers else []
+
     def read(self, name: str) -> DataFrame | None:
-        path = self.current_path(name)
-        return self.spark.read.parquet(path) if path else None
+        folders = self._folders(name)
+        return self.spark.read.parquet(*[f"{self.table_path(name)}/{f}" for f in folders]) if folders else None
+
+    def append(self, name: str, df: DataFrame) -> DataFrame:
+        """Add the rows of ``df`` as files of their own, all at once for readers; return the whole table.
+
+        Rows already stored are not read. One job at a time may write to a table.
+        """
+        version = f"v-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(f"{self.table_path(name)}/{version}")
+        self._point_to(name, "\n".join([*self._folders(name), version]))
+        return self.read(name)
 
     def publish(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
                 options: dict | None = None) -> DataFrame:
@@ -129,9 +144,7 @@ class TableStore:
             f"{self.table_path(name)}/{version}")
         gone = {r[0] for r in replaced.select(part).collect()}
         held = [r[0] for r in fresh.select(*replaced.columns).distinct().select(part).collect()]
-        pointers = self._pointers(name)
-        before = self._read_text(f"{self.table_path(name)}/_CURRENT-{pointers[-1]}").split() if pointers else []
-        kept = [folder for folder in before if folder.rpartition("=")[2] not in gone]
+        kept = [folder for folder in self._folders(name) if folder.rpartition("=")[2] not in gone]
         folders = kept + [f"{version}/part={key}" for key in sorted(held)]
         self._point_to(name, "\n".join(folders))
         if not folders:
