@@ -13,7 +13,8 @@ from walletlens.sources.tables import TRANSFER_KEY
 CROSS_CHAIN = "cross-chain"
 
 
-def _exclude(df: DataFrame, contract_set: DataFrame, blacklist: DataFrame) -> DataFrame:
+def only_people(df: DataFrame, contract_set: DataFrame, blacklist: DataFrame) -> DataFrame:
+    """Rows whose wallet is neither a contract nor blacklisted on its chain."""
     df = drop_contract_wallets(df, contract_set)
     return df.join(blacklist.select("chain", F.col("address").alias("wallet")), ["chain", "wallet"], "left_anti")
 
@@ -32,29 +33,33 @@ def claimed_fungible(transfers: DataFrame, claims: DataFrame, contract_set: Data
     pos = sums.where(A.sign_of(*A.limb_cols()) > 0).select(
         "chain", "wallet", "token_address", A.to_text(*A.limb_cols()).alias("balance")
     )
-    return _exclude(pos, contract_set, blacklist)
+    return only_people(pos, contract_set, blacklist)
 
 
 def claimed_nft(owners: DataFrame, claims: DataFrame, contract_set: DataFrame,
                 blacklist: DataFrame) -> DataFrame:
     kept = owners.join(claimed_contracts(claims, False), ["chain", "token_address"], "left_semi")
-    return _exclude(kept.select("chain", "wallet", "token_address"), contract_set, blacklist).distinct()
+    return only_people(kept.select("chain", "wallet", "token_address"), contract_set, blacklist).distinct()
+
+
+def claimed_items(multi_transfers: DataFrame, claims: DataFrame) -> DataFrame:
+    """Transfers of claimed fungible ERC-1155 contracts that move something other than token 0."""
+    return multi_transfers.join(claimed_contracts(claims, True), ["chain", "token_address"], "left_semi").where(
+        (A.canonical_u256(F.col("value")) != "0") & (A.canonical_u256(F.col("token_id")) != "0")
+    )
 
 
 def claimed_multi_token(multi_transfers: DataFrame, claims: DataFrame, contract_set: DataFrame,
                         blacklist: DataFrame) -> DataFrame:
     """Sum of positive per-id nets per (chain, token, wallet) for claimed fungible ERC-1155 contracts."""
-    kept = multi_transfers.join(claimed_contracts(claims, True), ["chain", "token_address"], "left_semi").where(
-        (A.canonical_u256(F.col("value")) != "0") & (A.canonical_u256(F.col("token_id")) != "0")
-    )
-    per_id = net_limbs(kept, ["chain", "token_address", "token_id"])
+    per_id = net_limbs(claimed_items(multi_transfers, claims), ["chain", "token_address", "token_id"])
     pos = per_id.where(A.sign_of(*A.limb_cols()) > 0)
     h, m, lo = A.normalized(*A.limb_cols())
     pos = pos.select("chain", "token_address", "wallet", h.alias("_l0"), m.alias("_l1"), lo.alias("_l2"))
     total = pos.groupBy("chain", "token_address", "wallet").agg(*A.signed_sum_columns()).select(
         "chain", "wallet", "token_address", A.to_text(*A.limb_cols()).alias("balance")
     )
-    return _exclude(total, contract_set, blacklist)
+    return only_people(total, contract_set, blacklist)
 
 
 def all_claimed(fungible: DataFrame, nft: DataFrame, multi: DataFrame) -> DataFrame:
@@ -90,7 +95,7 @@ def single_claimed(transfers: DataFrame, chain: str, contract: str, is_fungible:
         holders = sums.where(A.sign_of(*A.limb_cols()) > 0).select("chain", "wallet", "token_address")
     else:
         holders = last_receivers(one).select("chain", "wallet", "token_address")
-    return _exclude(holders, contract_set, blacklist).select("wallet", "token_address").distinct()
+    return only_people(holders, contract_set, blacklist).select("wallet", "token_address").distinct()
 
 
 def validate_claims(requests: DataFrame, contract_set: DataFrame, claims: DataFrame,
@@ -168,5 +173,5 @@ def requested_holders(transfers: DataFrame, requests: DataFrame, checked: DataFr
     owners = last_receivers(moved.join(unique.select("chain", "token_address").distinct(),
                                        ["chain", "token_address"], "left_semi"))
     owned = owners.join(unique, ["chain", "token_address"]).select("request_id", "chain", "token_address", "wallet")
-    holders = _exclude(rich.unionByName(owned), contract_set, blacklist)
+    holders = only_people(rich.unionByName(owned), contract_set, blacklist)
     return holders.select("request_id", "chain", "token_address", "wallet").distinct()

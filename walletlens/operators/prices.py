@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from walletlens.functions.timecut import as_of_lit
@@ -55,6 +55,32 @@ def eth_price(ticks: DataFrame) -> DataFrame:
     )
 
 
+def prices_at(times: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Price of a symbol at given times: ``symbol_id, at, price`` for the distinct ``symbol_id, at`` of ``times``.
+
+    The newest price up to that time counts, or the oldest one if none is that old; symbols without any price have
+    no row. Times and ticks are merged day by day, so no task holds all of a symbol; each day starts from the
+    last price before it.
+    """
+    day = F.floor(F.unix_seconds("at") / F.lit(86400)).alias("day")
+    priced = ticks.where(F.col("symbol_price").isNotNull()).groupBy("symbol_id", F.col("load_timest").alias("at")).agg(
+        F.max_by("symbol_price", "load_uuid").alias("price"))
+    rows = priced.select("symbol_id", day, "at", "price", F.lit(False).alias("asked")).unionByName(
+        times.select("symbol_id", "at").distinct().select(
+            "symbol_id", day, "at", F.lit(None).cast("decimal(20,8)").alias("price"), F.lit(True).alias("asked")))
+    days = rows.groupBy("symbol_id", "day").agg(
+        F.max_by("price", F.when(F.col("price").isNotNull(), F.col("at"))).alias("closing"))
+    earlier = Window.partitionBy("symbol_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    opened = days.select("symbol_id", "day", F.last("closing", ignorenulls=True).over(earlier).alias("opening"))
+    oldest = priced.groupBy("symbol_id").agg(F.min_by("price", "at").alias("oldest"))
+    so_far = Window.partitionBy("symbol_id", "day").orderBy("at", "asked").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        rows.withColumn("newest", F.last("price", ignorenulls=True).over(so_far)).where("asked")
+        .join(opened, ["symbol_id", "day"]).join(oldest, "symbol_id")
+        .select("symbol_id", "at", F.coalesce("newest", "opening", "oldest").alias("price"))
+    )
+
+
 def status_dictionary(blocks: DataFrame, ticks: DataFrame, as_of=None) -> DataFrame:
     """Two status rows: last Ethereum block time (epoch s) and ETH price in whole dollars.
 

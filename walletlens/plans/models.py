@@ -16,7 +16,9 @@ from walletlens.operators import attributes as attr
 from walletlens.operators import audiences as aud
 from walletlens.operators import events as ev
 from walletlens.operators import flows as fl
+from walletlens.operators import growth as gr
 from walletlens.operators import labels as lb
+from walletlens.operators import market, owners
 from walletlens.operators import overlap as ov
 from walletlens.operators import prices as pr
 from walletlens.operators import profile as pf
@@ -114,6 +116,15 @@ def nft_trades(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return Run(spark, root, as_of).trades
 
 
+def collection_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Daily market history of every ERC-721 collection since its first sale."""
+    r = Run(spark, root)
+    nfts = tk.tokens_where(r.registry, F.col("is_erc721") == F.lit(True))
+    coins = r.stablecoins(["USDC", "USDT"])
+    return market.collection_sales(r.transfers(None, nfts), r.t.distinct_transactions(), r.transfers(None, coins), coins,
+                                   r.t.price_ticks)
+
+
 # Flows -------------------------------------------------------------------------
 def token_flows(spark: SparkSession, root: str, days: int | None = 30, as_of=None) -> DataFrame:
     return Run(spark, root, as_of).token_flows(days)
@@ -210,6 +221,19 @@ def social_profiles(spark: SparkSession, root: str) -> DataFrame:
     return Run(spark, root).profiles
 
 
+# People ------------------------------------------------------------------------
+def funding_origins(spark: SparkSession, root: str) -> DataFrame:
+    """Where every wallet's first money came from; wallets of one owner often share an origin."""
+    r = Run(spark, root)
+    return owners.funding_origins(r.t.chain_txs, r.contract_set, r.blacklist)
+
+
+def wallet_identities(spark: SparkSession, root: str) -> DataFrame:
+    """Wallets grouped into persons, so that audiences can be counted in people."""
+    r = Run(spark, root)
+    return owners.wallet_identities(r.t.address_list("user_email"), r.profiles)
+
+
 # Events ------------------------------------------------------------------------
 def daily_event_counts(spark: SparkSession, root: str) -> DataFrame:
     return ev.daily_event_counts(Run(spark, root).t.tracker_events)
@@ -376,6 +400,18 @@ def audience_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return rp.audience_report(r.audiences, r.profile, r.ranks)
 
 
+def audience_growth(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Holders, newcomers and leavers of every claimed contract, week by week."""
+    r = Run(spark, root, as_of)
+    weeks = gr.block_weeks(r.t.blocks, as_of)
+    fungible, single = aud.claimed_contracts(r.claims, True), aud.claimed_contracts(r.claims, False)
+    nfts = single.join(tk.tokens_where(r.registry, F.col("is_erc20") == F.lit(False)), ["chain", "token_address"], "left_semi")
+    changes = gr.amount_changes(gr.dated(r.transfers(None, fungible), weeks), []).unionByName(
+        gr.owner_changes(gr.dated(r.transfers(None, nfts), weeks))).unionByName(
+        gr.amount_changes(gr.dated(aud.claimed_items(r.t.distinct_multi_transfers(), r.claims), weeks), ["token_id"]))
+    return gr.weekly_growth(aud.only_people(changes, r.contract_set, r.blacklist), as_of)
+
+
 # Collections -------------------------------------------------------------------
 def collection_totals(spark: SparkSession, root: str) -> DataFrame:
     return ov.collection_totals(Run(spark, root).personal)
