@@ -7,6 +7,7 @@ from pathlib import Path
 from helpers import normalized, spark_rows
 from walletlens.operators.events import daily_event_counts, event_sources
 from walletlens.plans import maintenance, models
+from walletlens.sources import ingest
 from walletlens.sources.store import TableStore
 from walletlens.streaming import jobs
 
@@ -41,3 +42,17 @@ def test_claims_with_gaps_and_repeats(spark, odd):
     assert models.single_claimed(spark, odd).columns == ["wallet", "token_address"]
     checked = models.validate_claims(spark, odd)
     assert checked.count() == checked.distinct().count()
+
+
+def test_transfers_resume_from_the_stored_marks(spark, small, tmp_path):
+    """Logs that land in block order, some of them twice, give the rows of one load."""
+    logs = spark.read.parquet(f"{small}/logs.parquet")
+    base = spark.read.parquet(f"{small}/token_transfers.parquet").select(*ingest.TRANSFER_COLUMNS)
+    landed, store = str(tmp_path / "logs.parquet"), TableStore(spark, str(tmp_path / "store"))
+    new, _late = ingest.split_by_mark(ingest.decode_transfer_logs(logs).select(*base.columns), base, key=ingest.TRANSFER_KEY)
+    middle = new.selectExpr("percentile_approx(block_number, 0.5)").first()[0]
+    for part in (logs.where(f"block_number <= {middle}"), logs.where(f"block_number > {middle}"), logs):
+        part.coalesce(1).write.mode("append").parquet(landed)
+        got = jobs.stream_ingest_transfers(spark, landed, logs.schema, base, store, "transfers")
+    assert 0 < new.where(f"block_number <= {middle}").count() < new.count()
+    assert normalized(spark_rows(got)) == normalized(spark_rows(new))

@@ -18,6 +18,9 @@ from walletlens.operators.prices import SYMBOL_COINS, _coin_of
 from walletlens.sources.ingest import TRANSFER_KEY, decode_transfer_logs, split_by_mark
 from walletlens.sources.store import TableStore
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _run(writer, available_now: bool = True, timeout: float | None = None):
     if available_now:
@@ -57,7 +60,8 @@ def stream_ingest_transfers(
     The target is ``base_transfers`` plus everything this stream appended (under
     ``<name>/appended``). Each micro-batch is checked (no NULL keys, ``0x``
     prefixes) before its rows are written to ``batch=<id>``; a replayed batch id
-    rewrites the same folder, so no row is appended twice.
+    rewrites the same folder, so no row is appended twice. The greatest block of
+    each chain is kept per batch, so only a stream's first batch reads the target.
     """
     root = store.table_path(name)
     appended_root = f"{root}/appended"
@@ -66,13 +70,20 @@ def stream_ingest_transfers(
     decoded = decode_transfer_logs(stream)
     cols = list(base_transfers.columns)
 
-    def append_batch(batch: DataFrame, batch_id: int) -> None:
-        target = base_transfers
+    def loaded_blocks(batch_id: int) -> DataFrame:
+        """``chain, block_number`` with the greatest block of each chain before this batch."""
+        last = _batch_folder(f"{root}/marks", batch_id - 1)
+        if store.exists(f"{last}/_SUCCESS"):
+            return spark.read.parquet(last)
+        target = base_transfers.select("chain", "block_number")
         if store.exists(appended_root):
-            prior = spark.read.parquet(appended_root).where(F.col("batch") != batch_id).drop("batch")
-            target = target.unionByName(prior)
-        new, _late = split_by_mark(batch.select(*cols), target, key=TRANSFER_KEY)
-        new = new.join(target.select(*TRANSFER_KEY), TRANSFER_KEY, "left_anti").select(*cols)
+            target = target.unionByName(spark.read.parquet(appended_root).where(F.col("batch") < batch_id).select(
+                "chain", "block_number"))
+        return target
+
+    def append_batch(batch: DataFrame, batch_id: int) -> None:
+        before = loaded_blocks(batch_id).groupBy("chain").agg(F.max("block_number").alias("block_number")).checkpoint()
+        new, _late = split_by_mark(batch.select(*cols), before, key=TRANSFER_KEY)
         bad = new.where(
             F.col("transaction_hash").isNull() | F.col("log_index").isNull()
             | ~F.col("from_address").startswith("0x") | ~F.col("to_address").startswith("0x")
@@ -80,6 +91,9 @@ def stream_ingest_transfers(
         if not bad.isEmpty():
             raise ValueError(f"micro-batch {batch_id} failed its checks")
         new.write.mode("overwrite").parquet(_batch_folder(appended_root, batch_id))
+        added = spark.read.schema(new.schema).parquet(_batch_folder(appended_root, batch_id)).select("chain", "block_number")
+        before.unionByName(added).groupBy("chain").agg(F.max("block_number").alias("block_number")).write.mode(
+            "overwrite").parquet(_batch_folder(f"{root}/marks", batch_id))
 
     _run(decoded.writeStream.foreachBatch(append_batch).option("checkpointLocation", checkpoint), available_now)
     if not store.exists(appended_root):
@@ -144,7 +158,8 @@ def stream_votes(spark: SparkSession, votes_path: str, schema, store: TableStore
     """Append each vote id once, however often overlapping pages repeat it.
 
     ``dropDuplicates(["id"])`` keeps the seen ids in checkpointed state, so a copy
-    arriving in any later batch, or after a restart, is not appended again.
+    arriving in any later batch, or after a restart, is not appended again. The ids
+    stay for good, so the state lives on the executors' disks instead of in memory.
     """
     votes = landed_files(spark, schema, votes_path).dropDuplicates(["id"]).select(
         "id", "voter", F.timestamp_seconds("created").alias("created"), "choice",
@@ -155,7 +170,12 @@ def stream_votes(spark: SparkSession, votes_path: str, schema, store: TableStore
     def append(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_folder(f"{root}/appended", batch_id))
 
-    _run(votes.writeStream.foreachBatch(append).option("checkpointLocation", f"{root}/_checkpoint"), available_now)
+    provider = spark.conf.get(STATE_PROVIDER)
+    spark.conf.set(STATE_PROVIDER, DISK_STATE)
+    try:
+        _run(votes.writeStream.foreachBatch(append).option("checkpointLocation", f"{root}/_checkpoint"), available_now)
+    finally:
+        spark.conf.set(STATE_PROVIDER, provider)
     if not store.exists(f"{root}/appended"):
         return spark.createDataFrame([], "id string, voter string, created timestamp, choice string, space string")
     return spark.read.parquet(f"{root}/appended").drop("batch")
