@@ -142,28 +142,36 @@ def wallet_rank(profile: DataFrame, as_of=None) -> DataFrame:
 SORTABLE = ["created_at", "nfts_count", "twitter_followers_count", "wallet_usd_cap", "wallet_rank", "tx_count"]
 
 
+GATHERED_ROWS = 100_000
+
+
 def segment_page(profile: DataFrame, ranks: DataFrame, sort: str, descending: bool, limit: int,
-                 offset: int = 0, label: str | None = None) -> DataFrame:
+                 offset: int = 0, label: str | None = None, gathered: int = GATHERED_ROWS) -> DataFrame:
     """Rows ``offset+1 .. offset+limit`` of the profile ordered by ``sort`` (NULLs last), then address.
 
-    ``orderBy().offset().limit()`` plans as a top-k per partition merged on the
-    driver side of the exchange, so only ``offset + limit`` rows per partition move.
+    Pages that end within the first ``gathered`` rows are a plain top-k. Deeper ones sort all rows by range
+    instead: the sizes of the ranges tell which of them the page touches, and only these are numbered.
     """
     if sort not in SORTABLE:
         raise ValueError(f"sort must be one of {SORTABLE}")
     rows = profile.join(ranks, "address")
     if label is not None:
         rows = rows.where(F.array_contains(F.coalesce("labels", F.array().cast("array<string>")), label))
-    key = F.col(sort).desc_nulls_last() if descending else F.col(sort).asc_nulls_last()
-    page = rows.orderBy(key, F.col("address").asc()).offset(offset).limit(limit).select(
-        "address", F.col(sort).cast("string").alias("sort_value"), "wallet_rank", F.col(sort).alias("_k")
-    )
-    pkey = F.col("_k").desc_nulls_last() if descending else F.col("_k").asc_nulls_last()
-    w = Window.orderBy(pkey, F.col("address").asc())
-    return page.select(
-        (F.row_number().over(w) + F.lit(offset)).cast("bigint").alias("position"),
-        "address", "sort_value", "wallet_rank",
-    )
+    rows = rows.select("address", F.col(sort).cast("string").alias("sort_value"), "wallet_rank", F.col(sort).alias("_k"))
+    order = [F.col("_k").desc_nulls_last() if descending else F.col("_k").asc_nulls_last(), F.col("address").asc()]
+    if offset + limit <= gathered:
+        page = rows.orderBy(*order).offset(offset).limit(limit)
+        numbered = page.withColumn("position", F.row_number().over(Window.orderBy(*order)) + F.lit(offset))
+    else:
+        ranged = rows.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
+        sizes = ranged.groupBy("_part").agg(F.count("*").alias("_n"))
+        end = F.sum("_n").over(Window.orderBy("_part"))
+        touched = sizes.withColumn("_start", end - F.col("_n")).where(
+            (F.col("_start") < offset + limit) & (F.col("_start") + F.col("_n") > offset)).select("_part", "_start")
+        place = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+        numbered = ranged.join(F.broadcast(touched), "_part").withColumn("position", F.col("_start") + place).where(
+            F.col("position").between(offset + 1, offset + limit))
+    return numbered.select(F.col("position").cast("bigint"), "address", "sort_value", "wallet_rank")
 
 
 def wallet_lookup(profile: DataFrame, terms: DataFrame) -> DataFrame:
