@@ -28,16 +28,22 @@ def export_increment(df: DataFrame, path: str, column: str = "block_number", aft
     return back, (mark if mark is not None else after)
 
 
-def write_clustered(df: DataFrame, path: str, sort_keys: list[str], partition_by: list[str]) -> DataFrame:
+def write_clustered(df: DataFrame, path: str, sort_keys: list[str], partition_by: list[str],
+                    unique: list[str] | None = None) -> DataFrame:
     """One copy of ``df`` partitioned by ``partition_by`` and sorted by ``sort_keys`` within files.
 
+    Of rows that repeat the key ``unique``, which must be alike, one is written. They meet in one task
+    anyway, so removing them takes no shuffle or sort of its own.
+
     ``repartition`` on the partition columns plus the sort key keeps a hot block
     bucket from landing in one task, and each file is sorted, so Parquet min/max
     statistics let lookups by the sort key skip row groups.
     """
+    rows = df.repartition(*[F.col(c) for c in partition_by], F.col(sort_keys[0]))
+    if unique:
+        rows = rows.dropDuplicates(list(dict.fromkeys([*partition_by, *sort_keys, *unique])))
     (
-        df.repartition(*[F.col(c) for c in partition_by], F.col(sort_keys[0]))
-        .sortWithinPartitions(*partition_by, *sort_keys)
+        rows.sortWithinPartitions(*partition_by, *sort_keys)
         .write.mode("errorifexists")
         .partitionBy(*partition_by)
         .parquet(path)
