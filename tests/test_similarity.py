@@ -6,7 +6,9 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from walletlens.operators import similarity as sim
 from walletlens.operators.similarity import nearest_wallets
 
 
@@ -131,3 +133,20 @@ def test_crowded_cluster_matches_brute_force(spark):
     assert set(got) == set(want)
     for wallet, expected in want.items():
         assert [b for b, _, _ in got[wallet]] == [b for b, _ in expected], wallet
+
+
+def test_search_keeps_no_more_candidates_than_asked_for(spark, monkeypatch):
+    # Points on a line at growing gaps: no two are equally far from a third.
+    rows = [(f"w{i:03d}", [0.0, i + i * i / 1000.0]) for i in range(120)]
+    features = spark.createDataFrame(rows, "address string, features array<double>")
+    kept, keep = [], sim._keep
+
+    def watched(df):
+        out = keep(df)
+        if "distance" in out.columns:
+            kept.append(out.groupBy("qv").count().agg(F.max("count")).first()[0] or 0)
+        return out
+
+    monkeypatch.setattr(sim, "_keep", watched)
+    assert sim.nearest_wallets(features, k=2, level0_points=50.0).count() == 240
+    assert kept and max(kept) <= 2

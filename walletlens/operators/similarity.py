@@ -36,11 +36,6 @@ from pyspark.sql import functions as F
 OUTPUT = ["wallet", "neighbour", "distance", "rn"]
 
 
-def _distance(a: str, b: str) -> Column:
-    sq = F.zip_with(F.col(a), F.col(b), lambda x, y: (x - y) * (x - y))
-    return F.sqrt(F.aggregate(sq, F.lit(0.0), lambda acc, x: acc + x))
-
-
 def _cell(vec: str, eff: list[int], lows: list[float], width: float) -> Column:
     return F.array(*[
         F.floor((F.col(vec)[j] - F.lit(lows[j])) / F.lit(width)).cast("long") for j in eff
@@ -129,7 +124,8 @@ def _grid_search(groups: DataFrame, queries: DataFrame, k: int, exact: bool, lev
     offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=len(eff))]
     offset_col = F.array(*[F.array(*[F.lit(x).cast("long") for x in o]) for o in offsets])
 
-    cand = groups.select("v", F.least(F.col("n"), F.lit(k)).alias("m"), "top")
+    cand = groups.select("v", F.least(F.col("n"), F.lit(k)).alias("m"))
+    distance = F.sqrt(sum(((F.col("qv")[j] - F.col("v")[j]) * (F.col("qv")[j] - F.col("v")[j]) for j in eff), F.lit(0.0)))
     # Clustered data crowds a few cells: halve the width until no first-level cell
     # holds more than max_cell_points distinct vectors, so first-level pairs stay
     # bounded per query.
@@ -149,8 +145,11 @@ def _grid_search(groups: DataFrame, queries: DataFrame, k: int, exact: bool, lev
         )
         pairs = probes.join(cand.withColumn("cell", _cell("v", eff, lows, width)), "cell").where(
             F.col("v") != F.col("qv")
-        ).select("qv", "need", "v", "m", "top", _distance("qv", "v").alias("distance"))
+        ).select("qv", "need", "v", "m", distance.alias("distance"))
         by_q = Window.partitionBy("qv").orderBy("distance")
+        # Every vector has a wallet, so the k nearest (and those at the same distance) suffice. Each map task
+        # keeps only its own k nearest, so the shuffle doesn't carry all pairs.
+        pairs = pairs.withColumn("_place", F.rank().over(by_q)).where(F.col("_place") <= k).drop("_place")
         running = F.sum("m").over(by_q.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         # d* is the distance at which the running count of members reaches the need.
         scored = pairs.withColumn("_cum", running).withColumn(
@@ -165,7 +164,7 @@ def _grid_search(groups: DataFrame, queries: DataFrame, k: int, exact: bool, lev
         scored = _keep(scored.withColumn("ok", ok))
         settled.append(
             scored.where(F.col("ok") & (F.col("dstar").isNull() | (F.col("distance") <= F.col("dstar"))))
-            .select("qv", "v", "distance", "top")
+            .select("qv", "v", "distance")
         )
         pending = _keep(pending.join(scored.where("ok").select("qv"), "qv", "left_anti"))
         if final or pending.isEmpty():
@@ -174,7 +173,7 @@ def _grid_search(groups: DataFrame, queries: DataFrame, k: int, exact: bool, lev
     out = settled[0]
     for part in settled[1:]:
         out = out.unionByName(part)
-    return out
+    return out.join(groups.select("v", "top"), "v").select("qv", "v", "distance", "top")
 
 
 def nearest_wallets(features: DataFrame, k: int = 10, exact: bool = True, hot_members: int = 100_000,
