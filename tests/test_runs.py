@@ -34,3 +34,11 @@ def test_full_refresh_reports_every_output(spark, small):
     for name in ("nft_owners", "collection_totals", "top_coheld", "wallet_profile", "wallet_rank"):
         assert name in summary
     assert summary["wallet_rank"] == summary["wallet_profile"]
+
+
+def test_shared_models_are_written_once(spark, small):
+    r = Run(spark, small)
+    r.share("ens")
+    written = r.ens
+    r.share("ens")
+    assert r.ens is written and all("/ens/" in file for file in written.inputFiles())
