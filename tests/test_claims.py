@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.test_loading import changed_tables
+from walletlens.plans.context import Run
 from walletlens.plans import claims, models
 from walletlens.sources.loaded import LoadedTables
 from walletlens.sources.store import TableStore
@@ -79,3 +80,11 @@ def test_replaced_parts_leave_the_others_alone(spark, tmp_path):
     assert rows(second) == [("a", 9), ("b", 3)] and rows(first) == [("a", 1), ("a", 2), ("b", 3)]
     assert len({p for p in tmp_path.rglob("*.parquet")} - files) == 1
     assert rows(store.replace_parts("t", table().where(F.lit(False)), keys("a", "b"))) == []
+
+
+def test_owners_of_claimed_contracts_need_no_whole_ownership_table(spark, small):
+    r = Run(spark, small)
+    claimed = {(c.chain, c.address) for c in r.claims.where("not is_fungible").collect()}
+    few = sorted(map(tuple, r.claimed_owners.collect()))
+    assert few and "owners" not in vars(r)
+    assert few == sorted(tuple(o) for o in r.owners.collect() if (o.chain, o.token_address) in claimed)
