@@ -150,3 +150,18 @@ def test_search_keeps_no_more_candidates_than_asked_for(spark, monkeypatch):
     monkeypatch.setattr(sim, "_keep", watched)
     assert sim.nearest_wallets(features, k=2, level0_points=50.0).count() == 240
     assert kept and max(kept) <= 2
+
+
+def test_uneven_vectors_take_no_more_passes(spark, monkeypatch):
+    # Made-up layers that share a coordinate, one of them crowded, and vectors far from all others.
+    rnd = random.Random(3)
+    rows = [(f"w{i:03d}", [8.0 * (i % 5), rnd.uniform(0, 1e-6) if i % 5 == 2 else rnd.choice([0.0, rnd.random()])])
+            for i in range(300)]
+    rows += [(f"x{i}", [10.0 ** i, -10.0 ** i]) for i in range(2, 7)]
+    features = spark.createDataFrame(rows, "address string, features array<double>")
+    passes, keep = [], sim._keep
+    monkeypatch.setattr(sim, "_keep", lambda df: passes.append(df) or keep(df))
+    got = as_lists(nearest_wallets(features, k=4, level0_points=12.0))
+    assert len(passes) <= 2
+    assert {w: [(b, d) for b, d, _ in have] for w, have in got.items()} == {
+        w: [(b, pytest.approx(d, abs=1e-9)) for b, d in expected] for w, expected in brute_force(rows, 4).items()}
